@@ -118,3 +118,27 @@ def uniform01(seed: int, *cols) -> Column:
     """A reproducible uniform value in [0, 1) from a seed and key columns."""
     h = F.xxhash64(F.lit(seed), *cols)
     return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+
+
+def previous_in_order(
+    df: DataFrame, keys: Sequence[str], order_col: str, out_col: str, block_bits: int = 12
+) -> DataFrame:
+    """Add ``out_col``: the largest ``order_col`` value of the same keys that
+    is smaller than the row's (null for the first row).
+
+    Inside a block it is a ``lag``; the first row of a block takes the
+    maximum of earlier blocks, from a window over one row per block.
+    ``order_col`` values must be distinct per key.
+    """
+    keys = list(keys)
+    blk = "_pv_block"
+    pre = df.withColumn(blk, F.shiftright(F.col(order_col).cast("long"), block_bits))
+    lagged = pre.withColumn("_pv_lag", F.lag(order_col).over(Window.partitionBy(*keys, blk).orderBy(order_col)))
+    maxima = pre.groupBy(*keys, blk).agg(F.max(order_col).alias("_pv_max"))
+    before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = maxima.select(*keys, blk, F.max("_pv_max").over(before).alias("_pv_before"))
+    return (
+        lagged.join(earlier, [*keys, blk], "left")
+        .withColumn(out_col, F.coalesce(F.col("_pv_lag"), F.col("_pv_before")))
+        .drop(blk, "_pv_lag", "_pv_before")
+    )
