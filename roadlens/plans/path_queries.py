@@ -281,3 +281,8 @@ SELECT video_id, car_id, frame, obj_id, x_min, y_min, x_max, y_max, area, first_
        CASE WHEN width IS NULL THEN NULL ELSE rk <= width // 80 END AS in_gallery
 FROM r
 """
+
+STREAM_COUNTS_SQL = f"""
+WITH c AS ({CUMULATIVE_VEHICLE_COUNT_SQL}), v AS ({VEHICLES_PER_FRAME_SQL})
+SELECT c.video_id, c.frame, c.n_confirmed, v.n_assigned FROM c JOIN v USING (video_id, frame)
+"""
