@@ -63,7 +63,8 @@ def _seed(points: DataFrame, keys: list[str], k: int, seed: int, n_init: int) ->
             .agg(F.max_by(F.struct("x", "y"), F.col("_key")).alias("c"))
             .select(*keys, "run", F.lit(j).alias("cid"), F.col("c.x").alias("cx"), F.col("c.y").alias("cy"))
         )
-        centres = centres.unionByName(nxt)
+        # each round's centres are materialised so later rounds do not re-derive them
+        centres = centres.unionByName(nxt).checkpoint(eager=True)
     return runs, centres
 
 
@@ -82,7 +83,7 @@ def kmeans_by_group(
     seed: int = 1,
     n_init: int = 10,
     max_iter: int = 60,
-    check_every: int = 6,
+    check_every: int = 1,
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster ``x, y`` of ``points`` per ``keys``.
 

@@ -280,47 +280,75 @@ def nms_per_class(candidates: DataFrame, threshold: float = NMS_CLASS_IOU, paylo
     )
 
 
-def _pairwise_frame(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("cand_id", kind="stable").reset_index(drop=True)
-    n = len(pdf)
-    x1 = (pdf["cx"] - pdf["w"] / 2).to_numpy()
-    x2 = (pdf["cx"] + pdf["w"] / 2).to_numpy()
-    y1 = (pdf["cy"] - pdf["h"] / 2).to_numpy()
-    y2 = (pdf["cy"] + pdf["h"] / 2).to_numpy()
+def _pairwise_suppress(x1, y1, x2, y2, scores, threshold: float) -> None:
+    """In-place pairwise score suppression of one frame, candidates in order."""
+    n = len(x1)
     area = (x2 - x1) * (y2 - y1)
-    scores = np.array([np.asarray(s, dtype=float) for s in pdf["scores"]]) if n else np.zeros((0, 0))
-    for i in range(n):
+    for i in range(n - 1):
         ow = np.maximum(np.minimum(x2[i], x2[i + 1:]) - np.maximum(x1[i], x1[i + 1:]), 0)
         oh = np.maximum(np.minimum(y2[i], y2[i + 1:]) - np.maximum(y1[i], y1[i + 1:]), 0)
         inter = ow * oh
         union = area[i] + area[i + 1:] - inter
         with np.errstate(divide="ignore", invalid="ignore"):
             io = np.where(union == 0, 0.0, inter / union)
-        for j in np.nonzero(io > NMS_IOU)[0] + i + 1:
+        for j in np.nonzero(io > threshold)[0] + i + 1:
             lower = scores[i] < scores[j]
             scores[i][lower] = 0.0
             scores[j][~lower] = 0.0
-    return pd.DataFrame(
-        {
-            "video_id": pdf["video_id"],
-            "frame": pdf["frame"],
-            "cand_id": pdf["cand_id"],
-            "scores": [list(r) for r in scores],
-        }
-    )
 
 
-def nms_pairwise(candidates: DataFrame) -> DataFrame:
+def _pairwise_walk(threshold: float):
+    def run(batches):
+        pending: list[pd.DataFrame] = []
+        key = None
+
+        def flush(parts):
+            frame = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+            cx, cy = frame["cx"].to_numpy(), frame["cy"].to_numpy()
+            w, h = frame["w"].to_numpy(), frame["h"].to_numpy()
+            scores = np.array([np.asarray(s, dtype=float) for s in frame["scores"]])
+            _pairwise_suppress(cx - w / 2, cy - h / 2, cx + w / 2, cy + h / 2, scores, threshold)
+            return frame[["video_id", "frame", "cand_id"]].assign(scores=list(scores))
+
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            out = []
+            keys = list(zip(pdf["video_id"].tolist(), pdf["frame"].tolist()))
+            start = 0
+            for i in range(1, len(keys) + 1):
+                if i == len(keys) or keys[i] != keys[start]:
+                    if keys[start] != key and pending:
+                        out.append(flush(pending))
+                        pending = []
+                    key = keys[start]
+                    pending.append(pdf.iloc[start:i])
+                    if i < len(keys):
+                        out.append(flush(pending))
+                        pending = []
+                    start = i
+            if out:
+                yield pd.concat(out, ignore_index=True)
+        if pending:
+            yield flush(pending)
+
+    return run
+
+
+def nms_pairwise(candidates: DataFrame, threshold: float = NMS_IOU) -> DataFrame:
     """For each overlapping pair (IoU > 0.4) in cand_id order, zero the lower
     class score of the two, class by class; the later box loses ties.
 
-    Score updates feed later pairs, so each frame is one sequential pass; a
-    frame's candidates are bounded by the network grid.
+    Score updates feed later pairs, so each frame is one sequential pass.
+    Candidates are shuffled by frame and sorted, and a streaming pass walks
+    the frames of each partition (a frame's candidates are bounded by the
+    network grid).
     """
     return (
         candidates.select(*FRAME, "cand_id", "cx", "cy", "w", "h", "scores")
-        .groupBy(*FRAME)
-        .applyInPandas(_pairwise_frame, "video_id string, frame int, cand_id int, scores array<double>")
+        .repartition(*FRAME)
+        .sortWithinPartitions(*FRAME, "cand_id")
+        .mapInPandas(_pairwise_walk(threshold), "video_id string, frame int, cand_id int, scores array<double>")
     )
 
 

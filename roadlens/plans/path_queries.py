@@ -7,6 +7,9 @@ recursive walk over each vehicle's points.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from roadlens.operators import clustering as C
 from roadlens.operators import frame_counts as FC
 from roadlens.operators import trajectories as TR
 from roadlens.operators.tracklog import track_endpoints as endpoints_of
+from roadlens.session import checkpoint_root
 from roadlens.sources.tables import load
 
 
@@ -106,29 +110,46 @@ def best_shots(spark: SparkSession, root: str) -> DataFrame:
     return FC.best_shots(load(spark, root, "track_log"), load(spark, root, "videos"))
 
 
-def _entry_clusters(spark: SparkSession, root: str):
-    points = endpoints_of(load(spark, root, "track_log"), "start")
-    return C.kmeans_by_group(points, ["video_id"], k=4, seed=1)
+def _input_signature(df: DataFrame) -> str:
+    """A digest of the files behind a DataFrame (path, size, modification time)."""
+    parts = []
+    for f in sorted(df.inputFiles()):
+        local = f.replace("file://", "", 1).replace("file:", "", 1)
+        try:
+            st = os.stat(local)
+            parts.append(f"{f}:{st.st_size}:{st.st_mtime_ns}")
+        except OSError:
+            parts.append(f)
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+
+
+def entry_zone_model(spark: SparkSession, root: str, k: int = 4, seed: int = 1) -> DataFrame:
+    """Entry points with their fitted zone, kept as a table per input version.
+
+    The fit is written once under the checkpoint root, keyed by the input
+    files and parameters; later calls (the summary, a dashboard) read the
+    same fitted zones instead of refitting.
+    """
+    track_log = load(spark, root, "track_log")
+    path = f"{checkpoint_root(spark).rstrip('/')}/roadlens-models/entry-zones-k{k}-s{seed}-{_input_signature(track_log)}"
+    marker = path.replace("file://", "", 1).replace("file:", "", 1) + "/_SUCCESS"
+    if not os.path.exists(marker):
+        assigned, _ = C.kmeans_by_group(endpoints_of(track_log, "start"), ["video_id"], k=k, seed=seed)
+        assigned.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def cluster_endpoints(spark: SparkSession, root: str) -> DataFrame:
     """Entry zones: k-means (k = 4) of each video's entry points."""
-    assigned, _ = _entry_clusters(spark, root)
+    assigned = entry_zone_model(spark, root)
     return assigned.select(
         "video_id", "car_id", "frame", "x", "y", "prediction", "centre_x", "centre_y"
     ).orderBy("car_id", "prediction")
 
 
 def cluster_summary(spark: SparkSession, root: str) -> DataFrame:
-    assigned, _ = _entry_clusters(spark, root)
-    return C.cluster_summary(assigned, ["video_id"])
-
-
-def save_entry_zones(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Fit the entry zones and keep the fitted centres per video at ``path``."""
-    assigned, centres = _entry_clusters(spark, root)
-    centres.write.mode("overwrite").parquet(path)
-    return assigned
+    """Zone centres, sizes and squared error from the same fit as cluster_endpoints."""
+    return C.cluster_summary(entry_zone_model(spark, root), ["video_id"])
 
 
 _POINTS = """

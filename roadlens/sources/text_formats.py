@@ -171,11 +171,12 @@ def read_voc_annotations(spark: SparkSession, path: str, known_classes) -> DataF
 
     Objects of unknown classes or marked difficult are dropped; the centre is
     ``((min + max) / 2 - 1) / size`` as in the VOC conversion.  The video is
-    the ``folder`` element and the frame the ``filename`` stem.  Each file
-    holds one annotation document, as VOC keeps them.
+    the ``folder`` element and the frame the ``filename`` stem.  A file holds
+    one annotation document, as VOC keeps them, or several in a row.
     """
     files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
-    docs = files.select(F.from_xml(F.col("value"), VOC_SCHEMA).alias("d")).select("d.*")
+    pieces = files.select(F.explode(F.split(F.col("value"), "(?<=</annotation>)")).alias("doc"))
+    docs = pieces.filter(F.trim(F.col("doc")) != "").select(F.from_xml(F.col("doc"), VOC_SCHEMA).alias("d")).select("d.*")
     objs = docs.select(
         "folder", "filename", "size", F.explode("object").alias("o")
     ).filter(F.col("o.name").isin(*[str(c) for c in known_classes]) & (F.coalesce(F.col("o.difficult"), F.lit(0)) == 0))
