@@ -154,3 +154,69 @@ def concat_datasets(*datasets: DataFrame) -> DataFrame:
     for d in datasets[1:]:
         out = out.unionByName(d)
     return out
+
+
+# largest share of the image a random crop may cut from each side
+CROP_JITTER = 0.2
+# boxes narrower or lower than this after clipping are dropped
+MIN_AUGMENTED_SIDE = 0.001
+# boxes kept per image after augmentation
+MAX_BOXES = 90
+
+
+def augmentation_params(images: DataFrame, seed: int = 7, jitter: float = CROP_JITTER) -> DataFrame:
+    """Per-image random crop (left, top, right, bottom cut, each up to
+    ``jitter``) and horizontal flip, drawn from a seeded hash of the image key."""
+    def draw(i):
+        return uniform01(seed, F.lit(i), F.col("video_id"), F.col("frame"))
+
+    return images.select(
+        "video_id",
+        "frame",
+        (draw(0) * 2 * jitter - jitter).alias("cut_left"),
+        (draw(1) * 2 * jitter - jitter).alias("cut_top"),
+        (draw(2) * 2 * jitter - jitter).alias("cut_right"),
+        (draw(3) * 2 * jitter - jitter).alias("cut_bottom"),
+        (draw(4) < 0.5).alias("flip"),
+    )
+
+
+def augment_boxes(boxes: DataFrame, params: DataFrame, max_boxes: int = MAX_BOXES, seed: int = 7) -> DataFrame:
+    """Move each image's boxes into its random crop: shift and scale to the
+    crop window (a negative cut pads, so the image shrinks), mirror when
+    flipped, clip to [0, 1], drop slivers and keep at most ``max_boxes`` per
+    image in a seeded order.  The per-image window is bounded, so the cap is a
+    window over one image's boxes.
+    """
+    from pyspark.sql import Window
+
+    joined = boxes.join(params, ["video_id", "frame"])
+    sx = 1.0 / (1.0 - F.col("cut_left") - F.col("cut_right"))
+    sy = 1.0 / (1.0 - F.col("cut_top") - F.col("cut_bottom"))
+    x1 = (F.col("cx") - F.col("w") / 2 - F.col("cut_left")) * sx
+    x2 = (F.col("cx") + F.col("w") / 2 - F.col("cut_left")) * sx
+    y1 = (F.col("cy") - F.col("h") / 2 - F.col("cut_top")) * sy
+    y2 = (F.col("cy") + F.col("h") / 2 - F.col("cut_top")) * sy
+    fx1 = F.when(F.col("flip"), 1 - x2).otherwise(x1)
+    fx2 = F.when(F.col("flip"), 1 - x1).otherwise(x2)
+
+    def clip(c):
+        return F.least(F.greatest(c, F.lit(0.0)), F.lit(1.0))
+
+    moved = joined.select(
+        "video_id", "frame", "class_id",
+        clip(fx1).alias("_x1"), clip(y1).alias("_y1"), clip(fx2).alias("_x2"), clip(y2).alias("_y2"),
+    ).filter((F.col("_x2") - F.col("_x1") >= MIN_AUGMENTED_SIDE) & (F.col("_y2") - F.col("_y1") >= MIN_AUGMENTED_SIDE))
+    order = F.xxhash64(F.lit(seed), "class_id", "_x1", "_y1", "_x2", "_y2")
+    ranked = moved.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("video_id", "frame").orderBy(order, "class_id", "_x1", "_y1", "_x2", "_y2"))
+    ).filter(F.col("_r") <= max_boxes)
+    return ranked.select(
+        "video_id",
+        "frame",
+        "class_id",
+        ((F.col("_x1") + F.col("_x2")) / 2).alias("cx"),
+        ((F.col("_y1") + F.col("_y2")) / 2).alias("cy"),
+        (F.col("_x2") - F.col("_x1")).alias("w"),
+        (F.col("_y2") - F.col("_y1")).alias("h"),
+    )

@@ -110,6 +110,25 @@ def concat_datasets(spark: SparkSession, root: str) -> DataFrame:
     return DS.concat_datasets(samples, samples)
 
 
+def score_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Apply a supplied model (here: nearest class centroid of the labelled
+    crops) to every crop's features in Arrow batches."""
+    from pyspark.sql import types as T
+
+    samples = load(spark, root, "samples")
+    model = M.nearest_centroid_model(M.class_centroids(samples))
+    usable = samples.filter(~F.exists("features", lambda x: F.isnan(x)))
+    scored = M.score_batches(usable, model, "features", 32, T.IntegerType(), "predicted")
+    return scored.select("id", "predicted")
+
+
+def augment_boxes(spark: SparkSession, root: str) -> DataFrame:
+    """Annotated boxes moved into each frame's random crop and flip."""
+    boxes = load(spark, root, "annotated_boxes")
+    params = DS.augmentation_params(boxes.select("video_id", "frame").distinct(), seed=7)
+    return DS.augment_boxes(boxes, params, seed=7)
+
+
 def fit_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Train on crops (ids not divisible by 5), save the model, write the
     held-out leaf accuracy next to it, and predict every sample."""

@@ -174,7 +174,7 @@ def read_voc_annotations(spark: SparkSession, path: str, known_classes) -> DataF
     the ``folder`` element and the frame the ``filename`` stem.  A file holds
     one annotation document, as VOC keeps them, or several in a row.
     """
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     pieces = files.select(F.explode(F.split(F.col("value"), "(?<=</annotation>)")).alias("doc"))
     docs = pieces.filter(F.trim(F.col("doc")) != "").select(F.from_xml(F.col("doc"), VOC_SCHEMA).alias("d")).select("d.*")
     objs = docs.select(
@@ -192,3 +192,55 @@ def read_voc_annotations(spark: SparkSession, path: str, known_classes) -> DataF
         ((b["xmax"] - b["xmin"]) / W).alias("w"),
         ((b["ymax"] - b["ymin"]) / H).alias("h"),
     )
+
+
+def detection_log_lines(detections: DataFrame, frame_index: DataFrame) -> DataFrame:
+    """The labeller's text log: per frame a header ``frame count`` then one
+    ``class x_min y_min x_max y_max confidence`` line per box; indexed frames
+    without boxes keep their header.  Columns: video_id, frame, seq, line."""
+    counts = detections.groupBy("video_id", "frame").agg(F.count(F.lit(1)).alias("_n"))
+    frames = frame_index.select("video_id", "frame").unionByName(detections.select("video_id", "frame")).distinct()
+    headers = frames.join(counts, ["video_id", "frame"], "left").select(
+        "video_id",
+        "frame",
+        F.lit(-1).alias("seq"),
+        F.format_string("%5d %3d", F.col("frame"), F.coalesce(F.col("_n"), F.lit(0))).alias("line"),
+    )
+    boxes = detections.select(
+        "video_id",
+        "frame",
+        F.col("pos").alias("seq"),
+        F.concat_ws(" ", *[F.col(c).cast("string") for c in ("y_class", "x_min", "y_min", "x_max", "y_max", "confidence")]).alias("line"),
+    )
+    return headers.unionByName(boxes)
+
+
+def write_detection_logs(detections: DataFrame, frame_index: DataFrame, path: str) -> None:
+    """One detection log file per video folder, blocks in frame order."""
+    (
+        detection_log_lines(detections, frame_index)
+        .repartition("video_id")
+        .sortWithinPartitions("video_id", "frame", "seq")
+        .select("video_id", "line")
+        .write.mode("overwrite")
+        .partitionBy("video_id")
+        .text(path)
+    )
+
+
+def read_detection_logs(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Detection log files (one per video folder) as (detections, frame_index).
+
+    A box line's frame is on an earlier header line, so a file cannot be
+    split; each file is read whole and numbered by line, then parsed as one
+    labeller shard (complete blocks only).
+    """
+    from roadlens.sources import label_shards as LS
+
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    lines = files.select(
+        _folder_of(F.col("_metadata.file_path")).alias("video_id"),
+        F.posexplode(F.split(F.col("value"), "\n")).alias("_i", "line"),
+    ).select("video_id", F.lit(0).alias("worker"), (F.col("_i") + 1).cast("int").alias("line_no"), "line")
+    lines = lines.filter(F.trim(F.col("line")) != "")
+    return LS.merge_label_shards(lines), LS.merged_frame_index(lines)

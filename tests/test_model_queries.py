@@ -78,3 +78,48 @@ def test_classifier_holds_out_well(spark):
     assert acc.accuracy >= 0.8, acc
     valid = samples.filter(~F.exists("features", lambda x: F.isnan(x)))
     assert preds.count() == valid.count()
+
+
+def test_score_batches_is_nearest_centroid(spark, root):
+    import numpy as np
+
+    got = {r.id: r.predicted for r in Q.score_batches(spark, root).collect()}
+    rows = spark.read.parquet(f"{root}/samples.parquet").collect()
+    feats = {r.id: np.array(r.features, dtype=np.float64) for r in rows}
+    sums = {}
+    for r in rows:
+        f = feats[r.id]
+        if r.label is None or np.isnan(f).any():
+            continue
+        sums.setdefault(r.label, []).append(f)
+    cents = {c: np.mean(v, axis=0) for c, v in sums.items()}
+    classes = sorted(cents)
+    for i, f in feats.items():
+        if np.isnan(f).any():
+            assert i not in got
+            continue
+        d = [((f - cents[c]) ** 2).sum() for c in classes]
+        assert got[i] == classes[int(np.argmin(d))]
+
+
+def test_augment_boxes_follow_params(spark, root):
+    boxes = spark.read.parquet(f"{root}/annotated_boxes.parquet")
+    params = DS.augmentation_params(boxes.select("video_id", "frame").distinct(), seed=3)
+    out = DS.augment_boxes(boxes, params, max_boxes=1000, seed=3).collect()
+    p = {(r.video_id, r.frame): r for r in params.collect()}
+    want = []
+    for b in boxes.collect():
+        q = p[(b.video_id, b.frame)]
+        sx = 1 / (1 - q.cut_left - q.cut_right)
+        sy = 1 / (1 - q.cut_top - q.cut_bottom)
+        x1, x2 = (b.cx - b.w / 2 - q.cut_left) * sx, (b.cx + b.w / 2 - q.cut_left) * sx
+        y1, y2 = (b.cy - b.h / 2 - q.cut_top) * sy, (b.cy + b.h / 2 - q.cut_top) * sy
+        if q.flip:
+            x1, x2 = 1 - x2, 1 - x1
+        x1, x2, y1, y2 = (min(max(v, 0.0), 1.0) for v in (x1, x2, y1, y2))
+        if x2 - x1 >= 0.001 and y2 - y1 >= 0.001:
+            want.append((b.video_id, b.frame, b.class_id, round(x2 - x1, 9), round(y2 - y1, 9)))
+    got = sorted((r.video_id, r.frame, r.class_id, round(r.w, 9), round(r.h, 9)) for r in out)
+    assert got == sorted(want)
+    capped = DS.augment_boxes(boxes, params, max_boxes=2, seed=3)
+    assert capped.groupBy("video_id", "frame").count().agg(F.max("count")).first()[0] <= 2
