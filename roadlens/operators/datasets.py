@@ -220,3 +220,97 @@ def augment_boxes(boxes: DataFrame, params: DataFrame, max_boxes: int = MAX_BOXE
         (F.col("_x2") - F.col("_x1")).alias("w"),
         (F.col("_y2") - F.col("_y1")).alias("h"),
     )
+
+
+def normalize_rows(samples: DataFrame) -> DataFrame:
+    """Per-sample z-score of the feature vector (population variance), NaN
+    values left out of the statistics and kept as NaN."""
+    valid = F.filter("features", lambda x: ~F.isnan(x))
+    n = F.size(valid)
+    mean = F.aggregate(valid, F.lit(0.0), lambda s, x: s + x.cast("double")) / n
+    var = F.aggregate(valid, F.lit(0.0), lambda s, x: s + (x.cast("double") - F.col("_m")) ** 2) / F.col("_n")
+    staged = samples.select("id", "features", mean.alias("_m"), n.alias("_n"))
+    staged = staged.withColumn("_sd", F.sqrt(var))
+    return staged.select(
+        "id",
+        F.transform(
+            "features",
+            lambda x: F.when(F.isnan(x), F.lit(float("nan"))).otherwise(
+                F.coalesce(F.try_divide(x.cast("double") - F.col("_m"), F.col("_sd")), F.lit(0.0))
+            ),
+        ).alias("features"),
+    )
+
+
+def scale_features(samples: DataFrame, scale: float, shift: float) -> DataFrame:
+    """``features * scale + shift`` element-wise."""
+    return samples.select("id", F.transform("features", lambda x: x.cast("double") * scale + shift).alias("features"))
+
+
+# weight of the teacher's scores when softening labels with a teacher model
+TEACHER_WEIGHT = 0.9
+
+
+def soften_with_teacher(samples: DataFrame, teacher: DataFrame, weight: float = TEACHER_WEIGHT) -> DataFrame:
+    """Targets ``weight * teacher + (1 - weight) * one_hot(label)`` for labelled
+    samples that the teacher scored (``teacher`` has ``id, scores``)."""
+    joined = samples.filter(F.col("label").isNotNull()).select("id", "label").join(teacher.select("id", "scores"), "id")
+    return joined.select(
+        "id",
+        F.transform(
+            "scores", lambda s, j: weight * s + (1 - weight) * F.when(j == F.col("label"), 1.0).otherwise(0.0)
+        ).alias("target"),
+    )
+
+
+def build_class_masks(rle: DataFrame, width: int, height: int, n_classes: int, keys=("video_id", "frame")) -> DataFrame:
+    """Per-class pixel masks of each image from run-length rows.
+
+    ``rle`` rows hold ``class_id`` and ``runs``: alternating run lengths over
+    the row-major pixels, starting with a run of 0s.  Rows of one class are
+    OR-ed; class ``n_classes`` is the background (pixels no class covers).
+    Masks are arrays of 0/1 of length width * height; an image's runs are
+    bounded by its pixel count.
+    """
+    keys = list(keys)
+    starts = F.transform(
+        "runs", lambda r, i: F.struct(i.alias("i"), F.aggregate(F.slice("runs", 1, i), F.lit(0), lambda s, x: s + x).alias("s"), r.alias("n"))
+    )
+    ones = F.filter(starts, lambda x: (x["i"] % 2 == 1) & (x["n"] > 0))
+    spans = rle.select(*keys, "class_id", ones.alias("iv"))
+
+    def mask(col):
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(width * height - 1)),
+            lambda p: F.exists(col, lambda iv: (p >= iv["s"]) & (p < iv["s"] + iv["n"])).cast("int"),
+        )
+
+    per_class = spans.groupBy(*keys, "class_id").agg(F.flatten(F.collect_list("iv")).alias("iv"))
+    classes = per_class.select(*keys, "class_id", mask(F.col("iv")).alias("mask"))
+    covered = spans.groupBy(*keys).agg(F.flatten(F.collect_list("iv")).alias("iv"))
+    background = covered.select(
+        *keys, F.lit(n_classes).alias("class_id"), F.transform(mask(F.col("iv")), lambda m: 1 - m).alias("mask")
+    )
+    return classes.unionByName(background)
+
+
+# colour jitter ranges: hue shift (fraction of the circle), saturation and exposure factors
+HUE_JITTER = 0.1
+SATURATION_JITTER = 1.5
+EXPOSURE_JITTER = 1.5
+
+
+def colour_params(params: DataFrame, seed: int = 7) -> DataFrame:
+    """Add hue, saturation and exposure draws to per-image crop parameters;
+    factors are drawn uniformly in log space between 1/j and j."""
+    import math
+
+    def draw(i):
+        return uniform01(seed, F.lit(100 + i), F.col("video_id"), F.col("frame"))
+
+    return params.select(
+        "*",
+        (draw(0) * 2 * HUE_JITTER - HUE_JITTER).alias("hue"),
+        F.exp((draw(1) * 2 - 1) * math.log(SATURATION_JITTER)).alias("saturation"),
+        F.exp((draw(2) * 2 - 1) * math.log(EXPOSURE_JITTER)).alias("exposure"),
+    )

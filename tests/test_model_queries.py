@@ -123,3 +123,21 @@ def test_augment_boxes_follow_params(spark, root):
     assert got == sorted(want)
     capped = DS.augment_boxes(boxes, params, max_boxes=2, seed=3)
     assert capped.groupBy("video_id", "frame").count().agg(F.max("count")).first()[0] <= 2
+
+
+def test_row_zscores_and_teacher_targets(spark, root):
+    import numpy as np
+
+    from roadlens.operators import evaluation as EV
+
+    samples = spark.read.parquet(f"{root}/samples.parquet")
+    got = {r.id: r.features for r in DS.normalize_rows(samples).collect()}
+    for r in samples.collect():
+        x = np.array(r.features, dtype=np.float64)
+        ok = ~np.isnan(x)
+        m, sd = x[ok].mean(), x[ok].std()
+        want = np.where(ok, (x - m) / sd if sd > 0 else 0.0, np.nan)
+        assert np.allclose(np.array(got[r.id], dtype=np.float64), want, equal_nan=True)
+    teacher = EV.ensemble_scores(spark.read.parquet(f"{root}/sample_scores.parquet")).filter("model = 'm_beta'")
+    for r in DS.soften_with_teacher(samples, teacher).collect():
+        assert len(r.target) == 17
