@@ -16,8 +16,6 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions.running import top_k_per_group
-
 TRACK_COLUMNS = (
     "frame",
     "obj_id",

@@ -37,8 +37,9 @@ def classify_turns(spark: SparkSession, root: str) -> DataFrame:
     return TR.classify_turns(_paths(spark, root))
 
 
-def write_turn_files(turns: DataFrame, path: str) -> None:
-    """Write each video's turn records as CSV with four decimals, one folder per video."""
+def write_turn_files(turns: DataFrame, path: str, dynamic: bool = False) -> None:
+    """Write each video's turn records as CSV with four decimals, one folder
+    per video; with ``dynamic`` only the videos present are replaced."""
     cols = ["car_id", "dx_1", "dy_1", "dx_2", "dy_2", "p_dot", "p_cross"]
     line = F.concat_ws(
         ",",
@@ -52,6 +53,7 @@ def write_turn_files(turns: DataFrame, path: str) -> None:
         .sortWithinPartitions("video_id", "car_id")
         .drop("car_id")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy("video_id")
         .text(path)
     )
@@ -81,8 +83,9 @@ def cumulative_vehicle_count(spark: SparkSession, root: str) -> DataFrame:
     return FC.cumulative_vehicle_count(load(spark, root, "track_log"), load(spark, root, "frame_index"))
 
 
-def write_count_files(counts: DataFrame, path: str) -> None:
-    """Write per-frame counts as space-separated ``frame count...`` lines per video."""
+def write_count_files(counts: DataFrame, path: str, dynamic: bool = False) -> None:
+    """Write per-frame counts as space-separated ``frame count...`` lines per
+    video; with ``dynamic`` only the videos present are replaced."""
     value_cols = [c for c in counts.columns if c not in ("video_id", "frame")]
     line = F.concat_ws(" ", F.col("frame").cast("string"), *[F.col(c).cast("string") for c in value_cols])
     (
@@ -91,6 +94,7 @@ def write_count_files(counts: DataFrame, path: str) -> None:
         .sortWithinPartitions("video_id", "frame")
         .drop("frame")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy("video_id")
         .text(path)
     )

@@ -52,15 +52,16 @@ def track_video(spark: SparkSession, root: str, out: str | None = None) -> DataF
     log, ends = track_vehicles_with_ends(clean, videos, TrackerParams())
     dynamic = {"partitionOverwriteMode": "dynamic"}
     log.write.mode("overwrite").options(**dynamic).partitionBy("video_id").parquet(f"{out}/track_log")
-    written = spark.read.parquet(f"{out}/track_log")
     ends.write.mode("overwrite").options(**dynamic).partitionBy("video_id").parquet(f"{out}/track_ends")
-    write_turn_files(TR.classify_turns(TR.vehicle_paths(written)), f"{out}/turns")
+    fresh = spark.read.parquet(f"{out}/track_log").join(log.select("video_id").distinct(), "video_id", "left_semi")
+    write_turn_files(TR.classify_turns(TR.vehicle_paths(fresh)), f"{out}/turns", dynamic=True)
     frame_index = load(spark, root, "frame_index")
-    counts = FC.cumulative_vehicle_count(written, frame_index).join(
-        FC.vehicles_per_frame(written, frame_index), ["video_id", "frame"]
+    counts = FC.cumulative_vehicle_count(fresh, frame_index).join(
+        FC.vehicles_per_frame(fresh, frame_index), ["video_id", "frame"]
     )
-    write_count_files(counts, f"{out}/counts")
-    written.select("video_id").distinct().write.mode("append").parquet(done_path)
+    write_count_files(counts, f"{out}/counts", dynamic=True)
+    log.select("video_id").distinct().write.mode("append").parquet(done_path)
+    written = spark.read.parquet(f"{out}/track_log")
     return written
 
 

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators import tracklog as T
 from roadlens.operators import trajectories as TR
-from roadlens.operators.tracking import TrackerParams, track_vehicles_with_ends
+from roadlens.operators.tracking import track_vehicles_with_ends
 from roadlens.plans import tracking_jobs as J
 
 from conftest import data_root
@@ -75,3 +75,16 @@ def test_tracker_on_stored_detections(spark):
     ).collect()
     assert per_video and all(r.m == r.n for r in per_video)
     assert log.filter("frame <= 2 AND car_id <> -1").count() == 0
+
+
+def test_track_video_restarts_without_duplicates(spark):
+    import tempfile
+
+    root = data_root("sf0.001")
+    out = tempfile.mkdtemp(prefix="track-video-")
+    first = J.track_video(spark, root, out).count()
+    turns = spark.read.text(f"{out}/turns").count()
+    again = J.track_video(spark, root, out).count()
+    assert first == again == J.track_vehicles(spark, root).count()
+    assert spark.read.text(f"{out}/turns").count() == turns
+    assert spark.read.parquet(f"{out}/done").distinct().count() == spark.read.parquet(f"{out}/done").count()
