@@ -4,8 +4,9 @@
 (crop, flip or repeat); ``scores[k]`` belongs to ``class_tree.class_id`` k
 and is conditional on the parent class.  Exact repeated rows are one pass.
 
-All vector maths runs in JVM higher-order functions (``transform``,
-``aggregate``, ``array_sort``), so no row ever crosses into Python.
+Vector maths runs in JVM higher-order functions (``transform``,
+``aggregate``, ``array_sort``); only the in-block alert smoothing walks rows
+in Python.
 """
 
 from __future__ import annotations
@@ -234,39 +235,73 @@ ALERT_ALPHA = 0.2
 ALERT_HIGH = 0.97
 ALERT_MEDIUM = 0.57
 
-ALERT_SCHEMA = "video_id string, frame int, id long, threat double, smoothed double, level string"
+LOCAL_SCHEMA = "video_id string, frame int, id long, threat double, _blk long, _k long, _local double"
 
 
-def _smooth_alerts(batches):
+def _smooth_blocks(batches):
+    """In-block smoothing from 0, rows sorted by (video, block, frame, id)."""
     key = None
     s = 0.0
+    k = 0
     for pdf in batches:
         if len(pdf) == 0:
             continue
-        vids = pdf["video_id"].tolist()
-        threat = pdf["threat"].tolist()
-        out = []
-        for v, t in zip(vids, threat):
-            if v != key:
-                key = v
-                s = 0.0
+        vids, blks, threat = pdf["video_id"].tolist(), pdf["_blk"].tolist(), pdf["threat"].tolist()
+        local, index = [], []
+        for v, b, t in zip(vids, blks, threat):
+            if (v, b) != key:
+                key = (v, b)
+                s, k = 0.0, 0
             s = ALERT_ALPHA * t + (1 - ALERT_ALPHA) * s
-            out.append(s)
-        level = ["high" if x > ALERT_HIGH else "medium" if x > ALERT_MEDIUM else "none" for x in out]
-        yield pdf.assign(smoothed=out, level=level)[["video_id", "frame", "id", "threat", "smoothed", "level"]]
+            local.append(s)
+            index.append(k)
+            k += 1
+        yield pdf.assign(_k=index, _local=local)
 
 
-def smoothed_alerts(ensembled: DataFrame, samples: DataFrame, person: int = 1, animal: int = 2) -> DataFrame:
-    """Per video, in frame then id order, ``s = 0.2 threat + 0.8 s_prev``.
+def smoothed_alerts(ensembled: DataFrame, samples: DataFrame, person: int = 1, animal: int = 2, block_bits: int = 12) -> DataFrame:
+    """Per video, in frame then id order, ``s = 0.2 threat + 0.8 s_prev`` from 0.
 
-    An ordered fold: items are shuffled by video and sorted, and a streaming
-    pass keeps one running value per partition.
+    The recurrence is linear, so it is split by blocks of frames: each block
+    is smoothed from 0 in parallel; a fold over one row per block gives the
+    value carried into every block, ``carry_next = end_local + 0.8^n carry``;
+    an item's value is its in-block value plus the carry decayed by its
+    in-block position.  No task ever holds more than one block of a video.
     """
     items = ensembled.join(samples.select("id", "video_id", "frame"), "id").select(
         "video_id",
         "frame",
         "id",
         (THREAT_WEIGHT * F.col("scores")[person] + F.col("scores")[animal]).alias("threat"),
+        F.shiftright(F.col("frame").cast("long"), block_bits).alias("_blk"),
+    )
+    local = (
+        items.repartition("video_id", "_blk")
+        .sortWithinPartitions("video_id", "_blk", "frame", "id")
+        .mapInPandas(_smooth_blocks, LOCAL_SCHEMA)
+    )
+    from roadlens.session import checkpoint_root
+
+    checkpoint_root(local.sparkSession)
+    local = local.checkpoint(eager=True)
+    keep = 1 - ALERT_ALPHA
+    ends = local.groupBy("video_id", "_blk").agg(
+        F.max_by("_local", "_k").alias("_end"), F.count(F.lit(1)).alias("_n")
+    )
+    per_video = ends.groupBy("video_id").agg(F.array_sort(F.collect_list(F.struct("_blk", "_end", "_n"))).alias("_bs"))
+    carries = per_video.select(
+        "video_id",
+        F.aggregate(
+            "_bs",
+            F.struct(F.lit(0.0).alias("c"), F.array().cast("array<struct<_blk:long,carry:double>>").alias("out")),
+            lambda acc, b: F.struct(
+                (b["_end"] + F.pow(F.lit(keep), b["_n"]) * acc["c"]).alias("c"),
+                F.concat(acc["out"], F.array(F.struct(b["_blk"].alias("_blk"), acc["c"].alias("carry")))).alias("out"),
+            ),
+        )["out"].alias("_carry"),
+    ).select("video_id", F.explode("_carry").alias("c")).select("video_id", "c._blk", "c.carry")
+    smoothed = local.join(carries, ["video_id", "_blk"]).withColumn(
+        "smoothed", F.col("_local") + F.col("carry") * F.pow(F.lit(keep), F.col("_k") + 1)
     )
-    ordered = items.repartition("video_id").sortWithinPartitions("video_id", "frame", "id")
-    return ordered.mapInPandas(_smooth_alerts, ALERT_SCHEMA)
+    level = F.when(F.col("smoothed") > ALERT_HIGH, "high").when(F.col("smoothed") > ALERT_MEDIUM, "medium").otherwise("none")
+    return smoothed.select("video_id", "frame", "id", "threat", "smoothed", level.alias("level"))

@@ -141,3 +141,16 @@ def test_row_zscores_and_teacher_targets(spark, root):
     teacher = EV.ensemble_scores(spark.read.parquet(f"{root}/sample_scores.parquet")).filter("model = 'm_beta'")
     for r in DS.soften_with_teacher(samples, teacher).collect():
         assert len(r.target) == 17
+
+
+def test_alert_smoothing_blocks_agree(spark, root):
+    from roadlens.operators import evaluation as EV
+
+    scores = EV.ensemble_scores(spark.read.parquet(f"{root}/sample_scores.parquet")).filter("model = 'm_beta'")
+    samples = spark.read.parquet(f"{root}/samples.parquet")
+    one = {r.id: (r.smoothed, r.level) for r in EV.smoothed_alerts(scores, samples, block_bits=40).collect()}
+    many = {r.id: (r.smoothed, r.level) for r in EV.smoothed_alerts(scores, samples, block_bits=2).collect()}
+    assert one.keys() == many.keys()
+    for k in one:
+        assert abs(one[k][0] - many[k][0]) < 1e-12
+        assert one[k][1] == many[k][1]
