@@ -27,7 +27,7 @@ def training_rows(samples: DataFrame, modulus: int = 5) -> DataFrame:
     )
 
 
-def fit_classifier(samples: DataFrame, max_iter: int = 200, reg: float = 1e-4) -> LogisticRegressionModel:
+def fit_classifier(samples: DataFrame, max_iter: int = 60, reg: float = 1e-4) -> LogisticRegressionModel:
     """Multinomial logistic regression on the feature vectors."""
     train = training_rows(samples).select(
         array_to_vector("features").alias("fv"), F.col("label").cast("double").alias("y")
