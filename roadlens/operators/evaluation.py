@@ -305,3 +305,33 @@ def smoothed_alerts(ensembled: DataFrame, samples: DataFrame, person: int = 1, a
     )
     level = F.when(F.col("smoothed") > ALERT_HIGH, "high").when(F.col("smoothed") > ALERT_MEDIUM, "medium").otherwise("none")
     return smoothed.select("video_id", "frame", "id", "threat", "smoothed", level.alias("level"))
+
+
+# characters that separate words when counting words for per-word perplexity
+WORD_SEPARATORS = (" ", "\t", "\n", "\r")
+
+
+def perplexity(token_probs: DataFrame, in_span: str | None = None) -> DataFrame:
+    """Per-document and overall perplexity from per-token probabilities.
+
+    ``token_probs`` has ``doc_id, pos, token, p`` (``token`` is the character
+    predicted at ``pos``, ``p`` its model probability).  Per character:
+    ``2^(-sum(log2 p) / n)``; per word: the same sum over ``1 + number of
+    separator characters`` words.  With ``in_span``, only tokens whose flag
+    column is true count.  The overall row has a null ``doc_id``.
+    """
+    rows = token_probs if in_span is None else token_probs.filter(F.col(in_span))
+    per = rows.rollup("doc_id").agg(
+        F.count(F.lit(1)).alias("n_tokens"),
+        F.sum(F.log2("p")).alias("_bits"),
+        F.count_if(F.col("token").isin(*WORD_SEPARATORS)).alias("_seps"),
+        F.count_distinct("doc_id").alias("_docs"),
+    )
+    n_words = F.col("_seps") + F.when(F.col("doc_id").isNull(), F.col("_docs")).otherwise(F.lit(1))
+    return per.select(
+        "doc_id",
+        "n_tokens",
+        n_words.cast("long").alias("n_words"),
+        F.pow(F.lit(2.0), -F.col("_bits") / F.col("n_tokens")).alias("char_perplexity"),
+        F.pow(F.lit(2.0), -F.col("_bits") / n_words).alias("word_perplexity"),
+    )
