@@ -575,3 +575,45 @@ def detection_recall_curve(truth_best: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_truth"), F.lit(0)).cast("long").alias("n_truth"),
         F.try_divide(F.col("_found").cast("double"), F.col("n_truth").cast("double")).alias("recall"),
     )
+
+
+def per_class_records(candidates: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per-class survivors with pixel corners (clipped to the image) and score."""
+    ub = unletterbox_boxes(candidates, videos).select(
+        *FRAME, "cand_id", "_W", "_H",
+        F.col("cx").alias("ucx"), F.col("cy").alias("ucy"), F.col("w").alias("uw"), F.col("h").alias("uh"),
+    )
+    raw = candidates.select(*FRAME, "cand_id", "cx", "cy", "w", "h", "scores")
+    kept = nms_per_class(raw.join(ub, [*FRAME, "cand_id"]), payload=["ucx", "ucy", "uw", "uh", "_W", "_H"])
+    W = F.col("_W").cast("double")
+    H = F.col("_H").cast("double")
+    return kept.select(
+        *FRAME, "cand_id", "class_id", "score",
+        F.greatest((F.col("ucx") - F.col("uw") / 2) * W, F.lit(0.0)).alias("xmin"),
+        F.greatest((F.col("ucy") - F.col("uh") / 2) * H, F.lit(0.0)).alias("ymin"),
+        F.least((F.col("ucx") + F.col("uw") / 2) * W, W).alias("xmax"),
+        F.least((F.col("ucy") + F.col("uh") / 2) * H, H).alias("ymax"),
+    )
+
+
+def voc_lines(records: DataFrame) -> DataFrame:
+    """Per-class VOC result lines ``image score xmin ymin xmax ymax`` with
+    1-based pixel corners; column ``class_id`` says which class file a line
+    belongs to."""
+    image = F.concat_ws("/", F.col("video_id"), F.col("frame").cast("string"))
+    line = F.format_string("%s %f %f %f %f %f", image, F.col("score"), F.col("xmin") + 1, F.col("ymin") + 1,
+                           F.col("xmax") + 1, F.col("ymax") + 1)
+    return records.select("class_id", line.alias("line"))
+
+
+def imagenet_lines(records: DataFrame) -> DataFrame:
+    """ImageNet-style result lines ``image class+1 score xmin ymin xmax ymax``."""
+    image = F.concat_ws("/", F.col("video_id"), F.col("frame").cast("string"))
+    line = F.format_string("%s %d %f %f %f %f %f", image, F.col("class_id") + 1, F.col("score"), F.col("xmin"),
+                           F.col("ymin"), F.col("xmax"), F.col("ymax"))
+    return records.select(line.alias("line"))
+
+
+def write_voc_results(records: DataFrame, path: str) -> None:
+    """One text folder per class of VOC result lines."""
+    voc_lines(records).repartition("class_id").write.mode("overwrite").partitionBy("class_id").text(path)

@@ -244,3 +244,68 @@ def read_detection_logs(spark: SparkSession, path: str) -> tuple[DataFrame, Data
     ).select("video_id", F.lit(0).alias("worker"), (F.col("_i") + 1).cast("int").alias("line_no"), "line")
     lines = lines.filter(F.trim(F.col("line")) != "")
     return LS.merge_label_shards(lines), LS.merged_frame_index(lines)
+
+
+def write_vector_records(vectors: DataFrame, path: str, width: int) -> None:
+    """Fixed-width binary records: one label byte (255 when unknown) then
+    ``width`` little-endian float32 values.
+
+    Each partition writes one file named by its partition number, so a
+    retried task overwrites its own file instead of adding a second one.
+    """
+    import os
+
+    import numpy as np
+    import pandas as pd
+    from pyspark import TaskContext
+
+    folder = path.replace("file:", "", 1)
+    os.makedirs(folder, exist_ok=True)
+
+    def save(batches):
+        pid = TaskContext.get().partitionId()
+        n = 0
+        with open(os.path.join(folder, f"part-{pid:05d}.bin"), "wb") as fh:
+            for pdf in batches:
+                for label, feats in zip(pdf["label"], pdf["features"]):
+                    head = 255 if label is None or label != label else int(label)
+                    fh.write(np.array([head], dtype=np.uint8).tobytes())
+                    fh.write(np.asarray(feats, dtype="<f4")[:width].tobytes())
+                    n += 1
+        yield pd.DataFrame({"n": [n]})
+
+    vectors.select("label", "features").mapInPandas(save, "n long").write.format("noop").mode("overwrite").save()
+
+
+def read_vector_records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Fixed-width binary vector records (label byte + ``width`` float32) as
+    ``file, record, label, features``; label byte 255 reads as null.  Each
+    file is one task's input; records are sliced out with NumPy."""
+    import numpy as np
+    import pandas as pd
+
+    size = 1 + 4 * width
+
+    def decode(batches):
+        for pdf in batches:
+            out = []
+            for p, content in zip(pdf["path"], pdf["content"]):
+                raw = np.frombuffer(bytes(content), dtype=np.uint8)
+                n = len(raw) // size
+                recs = raw[: n * size].reshape(n, size)
+                feats = recs[:, 1:].copy().view("<f4").reshape(n, width)
+                for i in range(n):
+                    lab = int(recs[i, 0])
+                    out.append((p, i, None if lab == 255 else lab, feats[i].astype(np.float32)))
+            yield pd.DataFrame(out, columns=["file", "record", "label", "features"])
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "content").mapInPandas(
+        decode, "file string, record long, label int, features array<float>"
+    )
+
+
+def write_score_matrix(scores: DataFrame, path: str) -> None:
+    """Score vectors as CSV lines ``id,s0,s1,...``."""
+    line = F.concat_ws(",", F.col("id").cast("string"), F.array_join(F.transform("scores", lambda x: x.cast("string")), ","))
+    scores.select(line.alias("value")).write.mode("overwrite").text(path)

@@ -87,3 +87,27 @@ def test_meta_edge_cases():
     assert VC.parse_meta("[1, 2]") is None
     assert VC.parse_meta('{"cut": "of') is None
     assert VC.parse_meta("") is None
+
+
+def test_vector_records_round_trip(spark, root):
+    import numpy as np
+
+    samples = spark.read.parquet(f"{root}/samples.parquet")
+    out = tempfile.mkdtemp(prefix="vectors-bin-")
+    TF.write_vector_records(samples.filter("label IS NULL OR label < 255"), out, 32)
+    back = TF.read_vector_records(spark, out, 32).collect()
+    want = sorted((r.label if r.label is not None else -1, tuple(np.float32(x).tobytes() for x in r.features)) for r in samples.collect())
+    got = sorted((r.label if r.label is not None else -1, tuple(np.float32(x).tobytes() for x in r.features)) for r in back)
+    assert got == want
+
+
+def test_voc_and_imagenet_lines(spark, root):
+    from roadlens.operators import detection as D
+
+    recs = D.per_class_records(spark.read.parquet(f"{root}/candidates.parquet"), spark.read.parquet(f"{root}/videos.parquet"))
+    r = recs.first()
+    voc = D.voc_lines(recs.limit(1)).first()
+    parts = voc.line.split(" ")
+    assert parts[0] == f"{r.video_id}/{r.frame}" and abs(float(parts[2]) - (r.xmin + 1)) < 1e-5
+    net = D.imagenet_lines(recs.limit(1)).first().line.split(" ")
+    assert int(net[1]) == r.class_id + 1
