@@ -10,8 +10,9 @@ video is clustered in the same distributed job:
   times in parallel (a ``run`` key);
 * each iteration assigns points to the nearest centre (ties to the smaller
   centre id) and moves centres to the weighted mean of their members;
-* every few iterations the centres are checkpointed and the number of moved
-  centres is counted; the loop ends when nothing moves;
+* after every iteration the centres are written to a table under the
+  checkpoint folder and the number of moved centres is counted; the loop
+  ends when nothing moves;
 * per group, the run with the smallest total squared distance wins.
 
 Only the centres (k per group and run) are carried between iterations.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.running import uniform01
-from roadlens.session import checkpoint_root
+from roadlens.session import checkpoint_root, materialize
 
 
 # centres that move less than this (relative) count as settled; sums of the
@@ -64,7 +65,7 @@ def _seed(points: DataFrame, keys: list[str], k: int, seed: int, n_init: int) ->
             .select(*keys, "run", F.lit(j).alias("cid"), F.col("c.x").alias("cx"), F.col("c.y").alias("cy"))
         )
         # each round's centres are materialised so later rounds do not re-derive them
-        centres = centres.unionByName(nxt).checkpoint(eager=True)
+        centres = materialize(centres.unionByName(nxt), "kmeans-seeds")
     return runs, centres
 
 
@@ -99,15 +100,14 @@ def kmeans_by_group(
     checkpoint_root(spark)
     placed = points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     distinct = placed.groupBy(*keys, "x", "y").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    distinct = distinct.checkpoint(eager=True)
+    distinct = materialize(distinct, "kmeans-points")
     runs, centres = _seed(distinct, keys, k, seed, n_init)
-    centres = centres.checkpoint(eager=True)
     done = 0
     while done < max_iter:
         moved = centres
         for _ in range(check_every):
             moved = _step(runs, moved, keys)
-        moved = moved.checkpoint(eager=True)
+        moved = materialize(moved, "kmeans-centres")
         done += check_every
         changed = (
             moved.alias("n")

@@ -11,7 +11,8 @@ Pairs are always disjoint within a round and never enumerated per group:
 * banded rounds number the active items of each class by rating over the
   whole table (range-partitioned positions) and pair neighbours.
 
-Ratings are checkpointed after every round, so lineage stays one round deep.
+Ratings are written to a table under the checkpoint folder after every
+round and read back, so each round starts from a plain scan.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.running import dense_positions
+from roadlens.session import materialize
 
 # Elo start rating and update factor
 START_RATING = 1500.0
@@ -101,17 +103,20 @@ def elo_rank(
     neighbours, losing its lowest ``cut_share`` after each of the first
     ``cut_rounds`` of them.
     """
+    # the comparator's scores are read in every round, so they are materialised once
+    scores = materialize(scores.select(group, "id", "score"), "elo-scores")
     items = scores.select(group, "id")
-    ratings = items.select(group, "id", F.lit(START_RATING).alias("rating"), F.lit(True).alias("active"))
-    ratings = ratings.checkpoint(eager=True)
+    ratings = materialize(
+        items.select(group, "id", F.lit(START_RATING).alias("rating"), F.lit(True).alias("active")), "elo-ratings"
+    )
     for r in range(random_rounds):
-        ratings = play(ratings, random_pairs(items, group, seed, r), scores, group).checkpoint(eager=True)
-    ratings = cut(ratings, group, 0.5).checkpoint(eager=True)
+        ratings = materialize(play(ratings, random_pairs(items, group, seed, r), scores, group), "elo-ratings")
+    ratings = materialize(cut(ratings, group, 0.5), "elo-ratings")
     for r in range(banded_rounds):
         ratings = play(ratings, banded_pairs(ratings, group, r), scores, group)
         if r < cut_rounds:
             ratings = cut(ratings, group, cut_share)
-        ratings = ratings.checkpoint(eager=True)
+        ratings = materialize(ratings, "elo-ratings")
     ranked = dense_positions(ratings.select(group, "id", (-F.col("rating")).alias("_nr")), [group, "_nr", "id"], "_p")
     first = ranked.groupBy(group).agg(F.min("_p").alias("_p0"))
     return ranked.join(first, group).join(ratings, [group, "id"]).select(

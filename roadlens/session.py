@@ -74,3 +74,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df, name: str):
+    """Write ``df`` to a fresh table under the checkpoint root and read it back.
+
+    Cuts lineage like ``checkpoint()`` but starts the next step from a plain
+    file scan, so facts the optimizer inferred about earlier steps do not
+    pile up across many rounds of an iterative job.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
