@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.running import previous_in_order
 
-# anchor box sizes (width, height in grid cells) of the public YOLOv2 COCO model
+# anchor box sizes (width, height in grid cells) of a public 80-class anchor-grid detector
 REGION_ANCHORS = (0.57273, 0.677385, 1.87446, 2.06253, 3.33843, 5.47434, 7.88282, 3.52778, 9.77052, 9.16828)
 # class scores at or below this are zeroed
 DECODE_THRESHOLD = 0.24

@@ -31,7 +31,7 @@ def test_matches_sql(spark, root, job, sql):
     assert_same(job(spark, root), duck(root), sql)
 
 
-def _pairwise_reference(rows):
+def _pairwise_by_loop(rows):
     """Literal double loop over pairs and classes, one frame at a time."""
     out = {}
     frames = {}
@@ -60,7 +60,7 @@ def _pairwise_reference(rows):
 
 def test_nms_pairwise_matches_loop(spark, root):
     cands = spark.read.parquet(f"{root}/candidates.parquet")
-    want = _pairwise_reference(cands.collect())
+    want = _pairwise_by_loop(cands.collect())
     got = {(r.video_id, r.frame, r.cand_id): list(r.scores) for r in Q.nms_pairwise(spark, root).collect()}
     assert got.keys() == want.keys()
     for k in got:
