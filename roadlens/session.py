@@ -8,7 +8,6 @@ be a shared filesystem named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,12 +67,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint root for one job's tables."""
+    """A fresh path under the checkpoint root for one job's tables.
+
+    Spark's writers create it, so it may lie on any filesystem Spark reaches.
+    """
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/roadlens-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/roadlens-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df, name: str):
