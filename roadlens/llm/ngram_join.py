@@ -26,7 +26,8 @@ from roadlens.llm.text_io import as_bytes, id_and_text
 from roadlens.session import materialize
 
 BUCKETS = 1 << 20
-BITMAP = 8  # 64-bit words
+BITMAP = 8  # 64-bit numbers in a set's bitmap
+BITS = [f"b{i}" for i in range(BITMAP)]
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,8 +63,21 @@ def _overlap_needed(one: Column, other: Column, percent: int) -> Column:
     return F.ceil((one + other) * F.lit(percent) / F.lit(100 + percent))
 
 
+def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of bits per set, as 64-bit numbers.
+
+    A bit says whether an odd number of the set's n-grams fall on it, so two
+    sets differ in at least as many n-grams as their bitmaps in bits.
+    """
+    size = 64 * BITMAP
+    bits = np.zeros((len(sets), size), np.uint8)
+    for row, own in enumerate(sets):
+        bits[row] = np.bincount((own >> np.uint64(40)).astype(np.int64) % size, minlength=size) & 1
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def _sets(docs: DataFrame, n: int) -> DataFrame:
-    """(doc_id, version, class, check, n_ngrams) of every row; equal sets share a class."""
+    """(doc_id, version, class, check, size, b0, ...) of every row; equal sets share a class."""
 
     def digest(batches):
         hashes = WordHashes()
@@ -72,6 +86,7 @@ def _sets(docs: DataFrame, n: int) -> DataFrame:
             both = [xxhash.xxh3_128_intdigest(own.tobytes()) for own in sets]
             low = np.array([x & 0xFFFFFFFFFFFFFFFF for x in both], np.uint64).view(np.int64)
             high = np.array([x >> 64 for x in both], np.uint64).view(np.int64)
+            marks = _bitmaps(sets)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -79,12 +94,13 @@ def _sets(docs: DataFrame, n: int) -> DataFrame:
                     pa.array(low),
                     pa.array(high),
                     pa.array([len(own) for own in sets], pa.int64()),
+                    *(pa.array(np.ascontiguousarray(marks[:, i])) for i in range(BITMAP)),
                 ],
                 schema.names,
             )
 
     schema = T.StructType([docs.schema["doc_id"], docs.schema["version"]])
-    for name in ("class", "check", "n_ngrams"):
+    for name in ("class", "check", "size", *BITS):
         schema = schema.add(name, T.LongType())
     return docs.mapInArrow(digest, schema)
 
@@ -159,66 +175,59 @@ def _shared_prefixes(prefixes: DataFrame) -> DataFrame:
     )
 
 
-def _set_table(docs: DataFrame, classes: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """(class, ngrams, b0, b1, ...) of the wanted classes: whole sets and their bitmaps.
+def _whole_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+    """(class, ngrams) of at least the classes in ``pairs``.
 
-    A bit says whether an odd number of the set's n-grams fall on it, so two
-    sets differ in at least as many n-grams as their bitmaps in bits.
+    One document speaks for its class.  A table of fixed size tells the tasks
+    which documents these may be, so sets are built where the texts are and
+    no text moves; a few sets too many do no harm.
     """
+    wanted = pairs.select(F.col("x").alias("class")).union(pairs.select("y")).distinct()
+
+    def buckets(batch: pa.RecordBatch) -> np.ndarray:
+        return batch.column(0).to_numpy() & (BUCKETS - 1)
+
+    speakers = classes.join(wanted, "class", "left_semi").select(F.xxhash64("speaker.doc_id", "speaker.version").alias("row"))
+    speaks = docs.sparkSession.sparkContext.broadcast(count_buckets(speakers, buckets, BUCKETS) > 0)
 
     def build(batches):
         hashes = WordHashes()
         for batch in batches:
-            sets = [ngram_set(text, n, hashes) for text in as_bytes(batch.column(1))]
-            bits = np.zeros((len(sets), 64 * BITMAP), np.uint8)
-            for row, own in enumerate(sets):
-                bits[row] = np.bincount((own >> np.uint64(40)).astype(np.int64) % (64 * BITMAP), minlength=64 * BITMAP) & 1
-            words = np.packbits(bits, axis=1).view(np.int64)
+            chosen = speaks.value[batch.column(1).to_numpy() & (BUCKETS - 1)]
+            texts = as_bytes(batch.column(0).filter(pa.array(chosen)))
+            sets = [ngram_set(text, n, hashes) for text in texts]
+            keys = [xxhash.xxh3_128_intdigest(own.tobytes()) & 0xFFFFFFFFFFFFFFFF for own in sets]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(2),
+                    pa.array(np.array(keys, np.uint64).view(np.int64)),
                     pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64())),
-                    *(pa.array(np.ascontiguousarray(words[:, i])) for i in range(BITMAP)),
                 ],
-                schema.names,
+                ["class", "ngrams"],
             )
 
-    schema = T.StructType([T.StructField("class", T.LongType()), T.StructField("ngrams", T.ArrayType(T.LongType()))])
-    for i in range(BITMAP):
-        schema = schema.add(f"b{i}", T.LongType())
-    # one document speaks for its class
-    speakers = (
-        classes.join(wanted, "class", "left_semi")
-        .groupBy("class")
-        .agg(F.min(F.struct("doc_id", "version")).alias("one"))
-        .select("class", F.col("one.doc_id").alias("speaker"), F.col("one.version").alias("of"))
-    )
-    chosen = docs.join(
-        speakers, F.col("doc_id").eqNullSafe(F.col("speaker")) & (F.col("version") == F.col("of"))
+    return docs.select("text", F.xxhash64("doc_id", "version").alias("row")).mapInArrow(
+        build, "class long, ngrams array<long>"
     )
-    return chosen.select("doc_id", "text", "class").mapInArrow(build, schema).dropDuplicates(["class"])
+
+
+def _close(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (x, y) of classes that sizes and bitmaps don't rule out."""
+    one = classes.select(F.col("class").alias("x"), *(F.col(c).alias(f"x_{c}") for c in ("size", *BITS)))
+    other = classes.select(F.col("class").alias("y"), *(F.col(c).alias(f"y_{c}") for c in ("size", *BITS)))
+    return pairs.join(one, "x").join(other, "y").where(_may_link("x_", "y_", percent)).select("x", "y")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (x, y) of classes whose sets have the wanted similarity."""
-    marks = sets.select("class", F.size("ngrams").alias("size"), *(f"b{i}" for i in range(BITMAP)))
-    one = marks.select(*(F.col(c).alias(f"x_{c}") for c in marks.columns))
-    other = marks.select(*(F.col(c).alias(f"y_{c}") for c in marks.columns))
-    close = (
-        pairs.join(one, F.col("x") == F.col("x_class"))
-        .join(other, F.col("y") == F.col("y_class"))
-        .where(_may_link("x_", "y_", percent))
-        .select("x", "y")
-    )
-    whole = sets.select("class", "ngrams")
-    one = whole.select(F.col("class").alias("x"), F.col("ngrams").alias("x_ngrams"))
-    other = whole.select(F.col("class").alias("y"), F.col("ngrams").alias("y_ngrams"))
+    one = sets.select(F.col("class").alias("x"), F.col("ngrams").alias("x_ngrams"))
+    other = sets.select(F.col("class").alias("y"), F.col("ngrams").alias("y_ngrams"))
     common = F.size(F.array_intersect("x_ngrams", "y_ngrams"))
     return (
-        close.join(one, "x")
+        pairs.join(one, "x")
         .join(other, "y")
         .where(common >= _overlap_needed(F.size("x_ngrams"), F.size("y_ngrams"), percent))
         .select("x", "y")
+        .distinct()
     )
 
 
@@ -264,23 +273,31 @@ def near_duplicate_groups(
 
     common = count_buckets(source, buckets, BUCKETS)
     shared = materialize(_shared_prefixes(_prefixes(source, n, percent, common)), "prefixes")
-    with_hub = shared.where(_in_place("size", "place", "hub_size", "hub_place", percent))
-    wanted = shared.select("class").union(shared.select("hub")).distinct()
-    whole = materialize(_set_table(source, sets, wanted, n), "ngrams")
+    classes = materialize(
+        sets.where("size > 0").groupBy("class").agg(
+            F.min(F.struct("doc_id", "version")).alias("speaker"),
+            F.min("doc_id").alias("first_id"),
+            (F.min("check") != F.max("check")).alias("mixed"),
+            F.first("size").alias("size"),
+            *(F.first(b).alias(b) for b in BITS),
+        ),
+        "classes",
+    )
 
     pair = [F.least("class", "hub").alias("x"), F.greatest("class", "hub").alias("y")]
-    by_hub = materialize(_linked(with_hub.select(*pair).distinct(), whole, percent), "links")
+    with_hub = shared.where(_in_place("size", "place", "hub_size", "hub_place", percent))
+    near_hub = materialize(_close(with_hub.select(*pair).distinct(), classes, percent), "pairs")
+    by_hub = materialize(_linked(near_hub, materialize(_whole_sets(source, classes, near_hub, n), "ngrams"), percent), "links")
 
     # members that their hub doesn't link may still link with each other or the rest
-    marks = whole.drop("ngrams")
     members = shared.select("ngram", "place", "class", "size", *pair).dropDuplicates(["ngram", "class"])
-    members = (
+    members = materialize(
         members.join(by_hub.withColumn("settled", F.lit(True)), ["x", "y"], "left")
-        .join(marks, "class")
+        .join(classes.select("class", *BITS), "class")
         .withColumn("settled", F.coalesce("settled", F.lit(False)))
-        .drop("x", "y")
+        .drop("x", "y"),
+        "members",
     )
-    members = materialize(members, "members")
     one = members.where(~F.col("settled")).select(
         "ngram", *(F.col(c).alias(f"x_{c}") for c in members.columns if c != "ngram")
     )
@@ -292,23 +309,23 @@ def near_duplicate_groups(
         & _in_place("x_size", "x_place", "y_size", "y_place", percent)
         & _may_link("x_", "y_", percent)
     )
-    rest = meeting.select(
-        F.least("x_class", "y_class").alias("x"), F.greatest("x_class", "y_class").alias("y")
-    ).distinct()
-    groups = connected_components(by_hub.union(_linked(rest, whole, percent)))
+    rest = materialize(
+        meeting.select(
+            F.least("x_class", "y_class").alias("x"), F.greatest("x_class", "y_class").alias("y")
+        ).distinct(),
+        "pairs",
+    )
+    among_rest = _linked(rest, materialize(_whole_sets(source, classes, rest, n), "ngrams"), percent)
+    groups = connected_components(by_hub.union(among_rest))
 
-    least = F.when(F.min("check") == F.max("check"), F.min("doc_id")).otherwise(
+    first_id = F.when(~F.col("mixed"), F.col("first_id")).otherwise(
         F.raise_error(F.lit("two different sets share a 64-bit digest")).cast(sets.schema["doc_id"].dataType)
     )
-    classes = (
-        sets.where("n_ngrams > 0")
-        .groupBy("class")
-        .agg(least.alias("first_id"))
-        .join(groups, F.col("class") == F.col("node"), "left")
-        .withColumn("component", F.coalesce("component", "class"))
+    grouped = classes.join(groups, F.col("class") == F.col("node"), "left").select(
+        "class", F.coalesce("component", "class").alias("component"), first_id.alias("first_id")
     )
-    firsts = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = classes.join(firsts, "component").select("class", "component_id")
+    firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    found = grouped.join(firsts, "component").select("class", "component_id")
     return sets.join(found, "class", "left").select(
-        "doc_id", "n_ngrams", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", F.col("size").alias("n_ngrams"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
