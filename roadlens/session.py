@@ -83,5 +83,5 @@ def materialize(df, name: str):
     pile up across many rounds of an iterative job.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
