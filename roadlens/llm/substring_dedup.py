@@ -55,6 +55,20 @@ def chunk_bounds(text: bytes, min_chunk: int, words_between: int = 4):
     return marks[whole], marks[to[whole]]
 
 
+def _later(chunks: pa.RecordBatch) -> np.ndarray:
+    """Which of the chunks, sorted by digest, document and place, repeat an earlier one."""
+    digest = chunks.column("digest").to_numpy()
+    new = np.concatenate([[True], digest[1:] != digest[:-1]])[: len(digest)]
+    heads = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    # a stored copy of the first row itself is no repeat
+    same = np.ones(len(new), bool)
+    for name in ("doc_id", "version", "start"):
+        column = chunks.column(name)
+        equal = pc.fill_null(pc.equal(column, column.take(pa.array(heads))), True)
+        same &= equal.to_numpy(zero_copy_only=False)
+    return ~same
+
+
 def _repeated_chunks(docs: DataFrame, min_chunk: int) -> DataFrame:
     """(doc_id, version, start, length) of all chunks but the first of each digest."""
     id_field = docs.schema["doc_id"]
@@ -64,6 +78,7 @@ def _repeated_chunks(docs: DataFrame, min_chunk: int) -> DataFrame:
         T.StructField("start", T.LongType()),
         T.StructField("length", T.IntegerType()),
         T.StructField("digest", T.LongType()),
+        T.StructField("known", T.BooleanType()),
     ])
 
     def cut(batches):
@@ -84,42 +99,44 @@ def _repeated_chunks(docs: DataFrame, min_chunk: int) -> DataFrame:
                 rows, starts, lengths, digests = map(
                     np.concatenate, (rows, starts, lengths, digests)
                 )
+                found = pa.table({
+                    "doc_id": batch.column(0).take(pa.array(rows)),
+                    "version": batch.column(2).take(pa.array(rows)),
+                    "start": pa.array(starts),
+                    "length": pa.array(lengths.astype(np.int32)),
+                    "digest": pa.array(digests.view(np.int64)),
+                }).sort_by([(name, "ascending") for name in ("digest", "doc_id", "version", "start")])
+                if not len(rows):
+                    continue
+                found = found.combine_chunks().to_batches()[0]
+                known = _later(found)
+                # repeats known here go anywhere, so a very common chunk fills no single task
+                own = found.column("digest").to_numpy()
+                spread = np.where(known, own * 31 + found.column("start").to_numpy() + np.arange(len(own)), own)
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(rows)),
-                        batch.column(2).take(pa.array(rows)),
-                        pa.array(starts),
-                        pa.array(lengths.astype(np.int32)),
-                        pa.array(digests.view(np.int64)),
-                    ],
-                    schema.names,
+                    [*found.columns[:4], pa.array(spread), pa.array(known)], schema.names
                 )
 
     def mark(batches):
-        """Rows come sorted by digest, document and place; the first of a digest stays."""
+        """Rows come sorted by digest, document and place, known repeats last."""
         head = None  # first row of the digest that the last batch ended with
         for batch in batches:
             if head is not None:
                 table = pa.Table.from_batches([head, batch]).combine_chunks()
                 batch = table.to_batches()[0]
+            if not batch.num_rows:
+                continue
+            later = _later(batch) | batch.column("known").to_numpy(zero_copy_only=False)
+            later[0] &= head is None  # the last batch has dealt with its row
+            yield batch.filter(pa.array(later)).select(out.names)
             digest = batch.column("digest").to_numpy()
-            new = np.concatenate([[True], digest[1:] != digest[:-1]])[: len(digest)]
-            heads = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-            # a stored copy of the first row itself is no repeat
-            same = np.ones(len(new), bool)
-            for name in ("doc_id", "version", "start"):
-                column = batch.column(name)
-                equal = pc.fill_null(pc.equal(column, column.take(pa.array(heads))), True)
-                same &= equal.to_numpy(zero_copy_only=False)
-            yield batch.filter(pa.array(~same)).select(out.names)
-            if len(heads):
-                head = batch.slice(int(heads[-1]), 1)
-
-    chunks = docs.mapInArrow(cut, schema).select("digest", "doc_id", "version", "start", "length")
+            head = batch.slice(int(np.argmax(digest == digest[-1])), 1)
+
+    chunks = docs.mapInArrow(cut, schema)
     out = T.StructType([schema[n] for n in ("doc_id", "version", "start", "length")])
     return (
         chunks.repartition("digest")
-        .sortWithinPartitions("digest", "doc_id", "version", "start")
+        .sortWithinPartitions("known", "digest", "doc_id", "version", "start")
         .mapInArrow(mark, out)
     )
 
