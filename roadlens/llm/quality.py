@@ -70,9 +70,9 @@ def fit_grades(
     rows, columns, values = [], [], []
     for row, text in enumerate(texts):
         buckets, n = np.unique(_hashed([text])[0], return_counts=True)
-        rows.append(np.full(len(buckets), row))
-        columns.append(buckets)
-        values.append(n / np.sqrt(len(text) + 4))
+        rows.append(np.full(len(buckets), row, np.int32))
+        columns.append(buckets.astype(np.int32))
+        values.append((n / np.sqrt(len(text) + 4)).astype(np.float32))
     starts = np.cumsum([0] + [len(r) for r in rows[:-1]])
     rows, columns, values = map(np.concatenate, (rows, columns, values))
     share = weights / weights.sum()
@@ -112,7 +112,7 @@ def grade_documents(
     ratings: DataFrame,
     n_grades: int = 3,
     keep_from: int = 1,
-    per_grade: int = 2000,
+    per_grade: int = 1000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:

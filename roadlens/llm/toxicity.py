@@ -89,15 +89,24 @@ def strongest_windows(texts: list[bytes], weights: np.ndarray) -> tuple[np.ndarr
     return best, np.maximum(first + 1 - starts - len(gap), 0)
 
 
+def _worst_in(texts: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``strongest_windows`` of any number of texts, about a megabyte at a time."""
+    parts = [strongest_windows(group, weights) for group in groups(texts, 1 << 20)]
+    if not parts:
+        return np.zeros(0), np.zeros(0, np.int64)
+    best, first = map(np.concatenate, zip(*parts))
+    return best, first
+
+
 def _grams(text: bytes) -> np.ndarray:
     """Codes of the distinct runs of ``GRAM`` letters (or word ends) in a text."""
     letters = LETTERS[np.frombuffer(b" " + text + b" ", np.uint8)].astype(np.int64)
     if len(letters) < GRAM:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint32)
     code = np.zeros(len(letters) - GRAM + 1, np.int64)
     for place in range(GRAM):
         code = code << 5 | letters[place : place + len(code)]
-    return np.unique(code)
+    return np.unique(code.astype(np.uint32))
 
 
 def choose_landmarks(texts: list[bytes], toxic: np.ndarray, n: int) -> np.ndarray:
@@ -107,7 +116,7 @@ def choose_landmarks(texts: list[bytes], toxic: np.ndarray, n: int) -> np.ndarra
         found[int(label)].append(_grams(text))
     shares = []
     for grams, count in zip(found, (len(found[0]), len(found[1]))):
-        codes, times = np.unique(np.concatenate(grams or [np.zeros(0, np.int64)]), return_counts=True)
+        codes, times = np.unique(np.concatenate(grams or [np.zeros(0, np.uint32)]), return_counts=True)
         shares.append((codes, times / max(1, count)))
     (clean, clean_share), (codes, share) = shares
     if not len(codes):
@@ -117,7 +126,7 @@ def choose_landmarks(texts: list[bytes], toxic: np.ndarray, n: int) -> np.ndarra
     floor = 1 / (len(texts) + 1)
     contrast = share * np.log((share + floor) / (usual + floor))
     best = codes[np.argsort(-contrast, kind="stable")[:n]]
-    return np.stack([best >> 5 * (GRAM - 1 - i) & 31 for i in range(GRAM)], axis=1).astype(np.uint32)
+    return np.stack([best >> np.uint32(5 * (GRAM - 1 - i)) & np.uint32(31) for i in range(GRAM)], axis=1).astype(np.uint32)
 
 
 def _feature_rows(letters: np.ndarray, slots: np.ndarray, size: int) -> np.ndarray:
@@ -175,7 +184,7 @@ def fit_toxicity(
     flat = [sentence for own in sentences for sentence in own]
     seen_x, seen_y, seen_weight = [], [], []
     for _ in range(rounds):
-        best, first = strongest_windows(flat, weights)
+        best, first = _worst_in(flat, weights)
         # the worst sentence of every document, toxic or not
         order = np.lexsort((-best, owner))
         top = order[np.searchsorted(owner[order], np.arange(len(texts)))]
@@ -189,7 +198,7 @@ def fit_toxicity(
         machine = _fit_machine(*map(np.concatenate, (seen_x, seen_y, seen_weight)))
         weights = np.zeros(1 << 20, np.float32)
         weights[used] = to_features @ machine[:-1]
-    best, _ = strongest_windows(texts, weights)
+    best, _ = _worst_in(texts, weights)
     slope, intercept = _fit_logistic(best, toxic, weight / weight.sum())
     return ToxicityModel(weights, slope, intercept)
 
@@ -210,7 +219,7 @@ def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     threshold: float = 0.3,
-    per_label: int = 2000,
+    per_label: int = 1500,
     label_col: str = "toxic",
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -233,8 +242,7 @@ def score_toxicity(
 
     def score(batches):
         for batch in batches:
-            parts = [strongest_windows(t, model.weights) for t in groups(as_bytes(batch.column(1)), 1 << 21)]
-            best, first = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0), np.zeros(0, np.int64))
+            best, first = _worst_in(as_bytes(batch.column(1)), model.weights)
             scores = model.score(best)
             yield pa.RecordBatch.from_arrays(
                 [
