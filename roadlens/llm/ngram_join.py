@@ -8,7 +8,7 @@ compared once on their whole sets.
 Large groups of copies do not become all their pairs.  Equal sets are one
 class from the start.  Within the group that shares an n-gram, every class is
 first compared with one hub (where the n-gram comes earliest, so the least
-edited one); only classes that the hub does not link meet the rest.
+edited one); only classes that end up outside the hub's group meet the rest.
 """
 
 from __future__ import annotations
@@ -289,13 +289,19 @@ def near_duplicate_groups(
     near_hub = materialize(_close(with_hub.select(*pair).distinct(), classes, percent), "pairs")
     by_hub = materialize(_linked(near_hub, materialize(_whole_sets(source, classes, near_hub, n), "ngrams"), percent), "links")
 
-    # members that their hub doesn't link may still link with each other or the rest
-    members = shared.select("ngram", "place", "class", "size", *pair).dropDuplicates(["ngram", "class"])
+    # the hubs have joined most copies; only members outside their hub's group meet the rest
+    so_far = connected_components(by_hub)
+    group_of = so_far.select(F.col("node").alias("class"), F.col("component").alias("group"))
+    group_of_hub = so_far.select(F.col("node").alias("hub"), F.col("component").alias("hub_group"))
     members = materialize(
-        members.join(by_hub.withColumn("settled", F.lit(True)), ["x", "y"], "left")
+        shared.select("ngram", "place", "class", "size", "hub")
+        .dropDuplicates(["ngram", "class"])
+        .join(group_of, "class", "left")
+        .join(group_of_hub, "hub", "left")
         .join(classes.select("class", *BITS), "class")
-        .withColumn("settled", F.coalesce("settled", F.lit(False)))
-        .drop("x", "y"),
+        .withColumn("group", F.coalesce("group", "class"))
+        .withColumn("settled", F.col("group") == F.coalesce("hub_group", "hub"))
+        .drop("hub", "hub_group"),
         "members",
     )
     one = members.where(~F.col("settled")).select(
@@ -305,7 +311,8 @@ def near_duplicate_groups(
         "ngram", *(F.col(c).alias(f"y_{c}") for c in members.columns if c != "ngram")
     )
     meeting = one.join(other, "ngram").where(
-        ((F.col("x_class") < F.col("y_class")) | F.col("y_settled") & (F.col("x_class") != F.col("y_class")))
+        (F.col("x_group") != F.col("y_group"))
+        & (F.col("y_settled") | (F.col("x_class") < F.col("y_class")))
         & _in_place("x_size", "x_place", "y_size", "y_place", percent)
         & _may_link("x_", "y_", percent)
     )
