@@ -12,6 +12,7 @@ Every function takes and returns DataFrames; nothing is collected.
 from __future__ import annotations
 
 import re
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -370,8 +371,12 @@ _VIEW_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def video_view_name(video_id: str) -> str:
-    """The temporary view name of one video's log (letters, digits, ``_``)."""
-    name = "track_" + re.sub(r"[^A-Za-z0-9_]", "_", video_id)
+    """The temporary view name of one video's log (letters, digits, ``_``).
+
+    A checksum of the id keeps videos apart whose ids differ only in
+    punctuation or case.
+    """
+    name = f"track_{re.sub(r'[^A-Za-z0-9_]', '_', video_id)}_{crc32(video_id.encode()):08x}"
     if not _VIEW_NAME.match(name):
         raise ValueError(f"cannot name a view for video {video_id!r}")
     return name

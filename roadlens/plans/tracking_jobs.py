@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +24,14 @@ def track_vehicles(spark: SparkSession, root: str) -> DataFrame:
     return log
 
 
-def _exists(path: str) -> bool:
-    local = path.replace("file:", "", 1) if path.startswith("file:") else path
-    return os.path.exists(local) if "://" not in local else True
+def _finished(spark: SparkSession, path: str) -> DataFrame | None:
+    """Videos that earlier runs have finished; None before the first."""
+    try:
+        return spark.read.parquet(path).select("video_id").distinct()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def track_video(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -42,12 +47,11 @@ def track_video(spark: SparkSession, root: str, out: str | None = None) -> DataF
     videos = load(spark, root, "videos")
     detections = load(spark, root, "detections")
     done_path = f"{out}/done"
-    if _exists(done_path):
-        try:
-            done = spark.read.parquet(done_path).select("video_id")
-            detections = detections.join(done, "video_id", "left_anti")
-        except Exception:
-            pass
+    frame_index = load(spark, root, "frame_index")
+    done = _finished(spark, done_path)
+    if done is not None:
+        detections = detections.join(done, "video_id", "left_anti")
+        frame_index = frame_index.join(done, "video_id", "left_anti")
     clean = clean_detections(detections, videos)
     log, ends = track_vehicles_with_ends(clean, videos, TrackerParams())
     dynamic = {"partitionOverwriteMode": "dynamic"}
@@ -55,7 +59,6 @@ def track_video(spark: SparkSession, root: str, out: str | None = None) -> DataF
     ends.write.mode("overwrite").options(**dynamic).partitionBy("video_id").parquet(f"{out}/track_ends")
     fresh = spark.read.parquet(f"{out}/track_log").join(log.select("video_id").distinct(), "video_id", "left_semi")
     write_turn_files(TR.classify_turns(TR.vehicle_paths(fresh)), f"{out}/turns", dynamic=True)
-    frame_index = load(spark, root, "frame_index")
     counts = FC.cumulative_vehicle_count(fresh, frame_index).join(
         FC.vehicles_per_frame(fresh, frame_index), ["video_id", "frame"]
     )

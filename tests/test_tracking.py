@@ -84,7 +84,12 @@ def test_track_video_restarts_without_duplicates(spark):
     out = tempfile.mkdtemp(prefix="track-video-")
     first = J.track_video(spark, root, out).count()
     turns = spark.read.text(f"{out}/turns").count()
+    lines = lambda: sorted(
+        r.value for r in spark.read.option("recursiveFileLookup", "true").text(f"{out}/counts").collect()
+    )
+    counts = lines()
     again = J.track_video(spark, root, out).count()
+    assert lines() == counts and len(set(counts)) > 1
     assert first == again == J.track_vehicles(spark, root).count()
     assert spark.read.text(f"{out}/turns").count() == turns
     assert spark.read.parquet(f"{out}/done").distinct().count() == spark.read.parquet(f"{out}/done").count()
