@@ -218,7 +218,12 @@ def _close(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (x, y) of classes whose sets have the wanted similarity."""
+    """The pairs (x, y) of classes whose sets have the wanted similarity.
+
+    Both sides read one shuffle of the sets, so these are built once and
+    never stored as a table.
+    """
+    sets = sets.repartition("class")
     one = sets.select(F.col("class").alias("x"), F.col("ngrams").alias("x_ngrams"))
     other = sets.select(F.col("class").alias("y"), F.col("ngrams").alias("y_ngrams"))
     common = F.size(F.array_intersect("x_ngrams", "y_ngrams"))
@@ -287,7 +292,7 @@ def near_duplicate_groups(
     pair = [F.least("class", "hub").alias("x"), F.greatest("class", "hub").alias("y")]
     with_hub = shared.where(_in_place("size", "place", "hub_size", "hub_place", percent))
     near_hub = materialize(_close(with_hub.select(*pair).distinct(), classes, percent), "pairs")
-    by_hub = materialize(_linked(near_hub, materialize(_whole_sets(source, classes, near_hub, n), "ngrams"), percent), "links")
+    by_hub = materialize(_linked(near_hub, _whole_sets(source, classes, near_hub, n), percent), "links")
 
     # the hubs have joined most copies; only members outside their hub's group meet the rest
     so_far = connected_components(by_hub)
@@ -322,7 +327,7 @@ def near_duplicate_groups(
         ).distinct(),
         "pairs",
     )
-    among_rest = _linked(rest, materialize(_whole_sets(source, classes, rest, n), "ngrams"), percent)
+    among_rest = _linked(rest, _whole_sets(source, classes, rest, n), percent)
     groups = connected_components(by_hub.union(among_rest))
 
     first_id = F.when(~F.col("mixed"), F.col("first_id")).otherwise(
