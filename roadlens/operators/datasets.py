@@ -32,6 +32,25 @@ def attach_labels(annotated: DataFrame, n_classes: int = N_DETECTOR_CLASSES) ->
     return per_frame.select("video_id", "frame", tags.alias("tags"), "n_boxes")
 
 
+def label_by_text(items: DataFrame, text_col: str, labels: tuple[str, ...]) -> DataFrame:
+    """``items`` with the labels whose names occur in a text.
+
+    Names match as plain text, in their own case and also inside words.  Adds
+    target (1 or 0 for each label), n_labels, label (null unless exactly one
+    applies) and status: ok, none or several.  A null text has no labels.
+    """
+    found = [F.coalesce(F.contains(F.col(text_col), F.lit(name)), F.lit(False)) for name in labels]
+    n_labels = sum((f.cast("int") for f in found[1:]), found[0].cast("int"))
+    only = F.coalesce(*(F.when(f, name) for f, name in zip(found, labels)))
+    return items.select(
+        "*",
+        F.array(*(f.cast("int") for f in found)).alias("target"),
+        n_labels.alias("n_labels"),
+        F.when(n_labels == 1, only).alias("label"),
+        F.when(n_labels == 1, "ok").when(n_labels == 0, "none").otherwise("several").alias("status"),
+    )
+
+
 # training grid side and the smallest box side that gets a target
 GRID_SIDE = 13
 MIN_TARGET_SIDE = 0.005

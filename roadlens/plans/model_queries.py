@@ -17,6 +17,8 @@ from roadlens.sources.tables import load
 
 # classes whose crops raise a watch-list hit
 WATCH_LIST = ("pedestrian", "rider", "dog")
+# weather words that label a video
+WEATHER = ("dry", "rain", "fog", "snow")
 # the model whose scores feed the live alerts
 ALERT_MODEL = "m_beta"
 
@@ -77,6 +79,25 @@ def attach_labels(spark: SparkSession, root: str) -> DataFrame:
     return DS.attach_labels(load(spark, root, "annotated_boxes"))
 
 
+def label_by_text(spark: SparkSession, root: str) -> DataFrame:
+    """Weather label of every video, from the words in its metadata text."""
+    labelled = DS.label_by_text(load(spark, root, "videos"), "meta_json", WEATHER)
+    return labelled.select("video_id", "target", "n_labels", "label", "status")
+
+
+LABEL_BY_TEXT_SQL = """
+WITH f AS (
+  SELECT video_id, list_transform(['dry', 'rain', 'fog', 'snow'],
+           lambda w: coalesce(contains(meta_json, w), false)::INT) AS target
+  FROM videos)
+SELECT video_id, target, list_sum(target)::INT AS n_labels,
+       CASE WHEN list_sum(target) = 1
+            THEN ['dry', 'rain', 'fog', 'snow'][list_position(target, 1)] END AS label,
+       CASE list_sum(target) WHEN 0 THEN 'none' WHEN 1 THEN 'ok' ELSE 'several' END AS status
+FROM f
+"""
+
+
 def assign_grid_targets(spark: SparkSession, root: str) -> DataFrame:
     return DS.assign_grid_targets(load(spark, root, "annotated_boxes"))
 

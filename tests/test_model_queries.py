@@ -20,6 +20,7 @@ CASES = [
     (Q.watchlist_hits, Q.WATCHLIST_HITS_SQL),
     (Q.smoothed_alerts, Q.SMOOTHED_ALERTS_SQL),
     (Q.attach_labels, Q.ATTACH_LABELS_SQL),
+    (Q.label_by_text, Q.LABEL_BY_TEXT_SQL),
     (Q.assign_grid_targets, Q.ASSIGN_GRID_TARGETS_SQL),
     (Q.normalize_features, Q.NORMALIZE_FEATURES_SQL),
     (Q.soften_labels, Q.SOFTEN_LABELS_SQL),
