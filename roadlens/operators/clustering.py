@@ -83,7 +83,6 @@ def kmeans_by_group(
     k: int = 4,
     seed: int = 1,
     n_init: int = 10,
-    max_iter: int = 60,
     check_every: int = 1,
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster ``x, y`` of ``points`` per ``keys``.
@@ -94,7 +93,7 @@ def kmeans_by_group(
     in order of their centre (x, then y).  Groups with fewer distinct points
     than ``k`` get one cluster per distinct point.  Rows without both
     coordinates take no part in the fit and come back with null cluster
-    columns.
+    columns.  Steps go on until no centre moves.
     """
     spark = points.sparkSession
     checkpoint_root(spark)
@@ -102,13 +101,11 @@ def kmeans_by_group(
     distinct = placed.groupBy(*keys, "x", "y").agg(F.count(F.lit(1)).cast("double").alias("w"))
     distinct = materialize(distinct, "kmeans-points")
     runs, centres = _seed(distinct, keys, k, seed, n_init)
-    done = 0
-    while done < max_iter:
+    while True:
         moved = centres
         for _ in range(check_every):
             moved = _step(runs, moved, keys)
         moved = materialize(moved, "kmeans-centres")
-        done += check_every
         changed = (
             moved.alias("n")
             .join(centres.alias("o"), [*keys, "run", "cid"], "full_outer")
