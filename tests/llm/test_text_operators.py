@@ -217,6 +217,22 @@ def test_repeated_passages_stay_once(spark, docs):
         assert (got[r.doc_id].text or "").encode() == cut
 
 
+def test_every_repeat_of_over_fifty_words_is_cut(spark):
+    """Passages at the least size, of short words or without blanks, in other surroundings (made up)."""
+    rng = np.random.RandomState(11)
+    word = lambda n: "".join(chr(97 + c) for c in rng.randint(0, 26, n))
+    passages = [" ".join(word(rng.randint(1, 9)) for _ in range(51)) for _ in range(150)]
+    passages += [" ".join(word(2) for _ in range(51)) for _ in range(50)]
+    passages += ["".join(chr(0x4E00 + c) for c in rng.randint(0, 5000, 60)) for _ in range(50)]
+    rows = [(i, f"{word(40)} {text} {word(60)}") for i, text in enumerate(passages)]
+    again = [(1000 + i, f"{word(70)} 1 {text} 2 {word(50)}") for i, text in enumerate(passages)]
+    docs = spark.createDataFrame(rows + again, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in substring_dedup.drop_repeated_passages(docs).collect()}
+    assert [got[i] for i, _ in rows] == [text for _, text in rows]
+    for (i, text), passage in zip(again, passages):
+        assert got[i].replace(" ", "") == text.replace(passage, "").replace(" ", "")
+
+
 def test_same_bytes_give_same_boundaries():
     rng = np.random.RandomState(3)
     text = " ".join("".join(chr(97 + c) for c in rng.randint(0, 26, rng.randint(1, 9))) for _ in range(3000)).encode()
