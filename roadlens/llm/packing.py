@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
+import re
 from bisect import bisect_left, insort
 from collections import defaultdict
 
@@ -42,10 +44,11 @@ class TokenIds:
 
     A token never reaches over a blank that a visible character follows, so a
     text's ids are those of its words put together.  Texts with other runs of
-    white space are encoded as a whole.
+    white space are encoded as a whole.  Marks in ``added`` have an id of their
+    own; the text between them is encoded by itself.
     """
 
-    def __init__(self, ranks: bytes, words_kept: int = 1_000_000):
+    def __init__(self, ranks: bytes, added: dict[str, int], words_kept: int = 1_000_000):
         import tiktoken
 
         pairs = (line.split() for line in ranks.splitlines())
@@ -55,6 +58,8 @@ class TokenIds:
         )
         self.sizes = np.zeros(max(table.values()) + 1, np.int64)
         self.sizes[list(table.values())] = [len(token) for token in table]
+        self.added = {mark: np.array([number], "<u4").tobytes() for mark, number in added.items()}
+        self.marks = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})")
         self.words_kept = words_kept
         self.known: dict[str, bytes] = {}
 
@@ -72,7 +77,19 @@ class TokenIds:
         }
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers.
+        """Ids of each text as little-endian unsigned 32-bit numbers."""
+        # every second part is a mark
+        split = [
+            self.marks.split(text) if any(mark in text for mark in self.added) else [text] for text in texts
+        ]
+        plain = iter(self._encode_plain([part for parts in split for part in parts[::2]]))
+        return [
+            b"".join(self.added[part] if i % 2 else next(plain) for i, part in enumerate(parts))
+            for parts in split
+        ]
+
+    def _encode_plain(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts without marks.
 
         The first words seen stay in memory, up to ``words_kept``; frequent
         words come early, so later ones are mostly rare and encoded when met.
@@ -114,7 +131,8 @@ def token_pieces(
     """(doc_id, piece, start, length, ids): every document's tokens in pieces.
 
     A document's tokens are its ids by the byte-level vocabulary in
-    ``tokenizer_dir``, then ``end_id``.  Documents over ``capacity`` tokens
+    ``tokenizer_dir``, with one id for each of its added tokens, then
+    ``end_id``.  Documents over ``capacity`` tokens
     are cut; their first piece takes what is left over, all others are full.
     ``ids`` holds little-endian unsigned 32-bit numbers.  A null text counts
     as empty and gives one piece with ``end_id`` alone; every row, repeated or
@@ -122,11 +140,13 @@ def token_pieces(
     """
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
     def cut(batches):
         # one encoder and its word memory per worker process, also for later tasks
-        key = hash(ranks)
-        tokens = _LOADED.get(key) or _LOADED.setdefault(key, TokenIds(ranks))
+        key = hash((ranks, *added.items()))
+        tokens = _LOADED.get(key) or _LOADED.setdefault(key, TokenIds(ranks, added))
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             texts = as_strings(batch.column(1))

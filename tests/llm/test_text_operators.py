@@ -182,6 +182,18 @@ def test_token_ids_equal_the_tokenizer_and_fill_sequences(docs):
     assert len(filled) <= 1.05 * total / 512 + 1
 
 
+def test_added_tokens_have_one_id(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    # made-up texts with the vocabulary's end mark in odd places
+    texts = ["one text <|endoftext|> and  another", "<|endoftext|>", "a<|endoftext|><|endoftext|>\n b ", "<|endoftext| >"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in packing.token_pieces(docs, folder).collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids + [0]
+
+
 def test_token_counts_match_a_lattice_decoder(docs):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
