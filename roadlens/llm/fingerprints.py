@@ -1,8 +1,9 @@
 """Document fingerprints from randomised parts of a middle-frequency lexicon.
 
 Very common words say little about a text and very rare ones change with every
-typo, so a fingerprint looks only at words within a band of document
-frequency.  Of these, each of many random parts of the lexicon keeps a few;
+typo, so a fingerprint looks first at words within a band of document
+frequency.  Where these are under half of a text's words, as in a text that
+very many documents share, its next rarer words join them.  Of these, each of many random parts of the lexicon keeps a few;
 the kept words are sorted and hashed.  Texts that share most of their words
 agree in many parts, others in hardly any.
 """
@@ -39,32 +40,46 @@ def _terms(text: bytes) -> np.ndarray:
 def band_lexicon(
     docs: DataFrame, least: float = 0.0001, most: float = 0.05, text_col: str = "text"
 ) -> np.ndarray:
-    """Which word buckets are found in a share of documents within the band.
+    """Rank of each word bucket: 0 for a share of documents within the band.
 
-    Words are counted by checksum in a table of fixed size, once for each
-    document; words that share a bucket share its count.
+    Ranks above 0 rise with the share of more common words; 255 is for words
+    too rare for the band.  Words are counted by checksum in a table of fixed
+    size, once for each distinct set of words, so copies of a text count as one;
+    words that share a bucket share its count.
     """
 
+    def word_sets(batches):
+        for batch in batches:
+            found = [
+                np.unique(_terms(text) & np.uint32(BUCKETS - 1)).astype("<u4").tobytes()
+                for text in as_bytes(batch.column(1))
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["words"])
+
     def buckets(batch: pa.RecordBatch) -> np.ndarray:
-        found = [_terms(text) & np.uint32(BUCKETS - 1) for text in as_bytes(batch.column(1))]
-        # a last entry counts the documents
-        return np.concatenate([*found, np.full(len(found), BUCKETS)]).astype(np.int64)
+        found = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4")
+        # a last entry counts the sets
+        return np.concatenate([found, np.full(batch.num_rows, BUCKETS)]).astype(np.int64)
 
-    source = id_and_text(docs, text_col, text_col)
-    counts = count_buckets(source, buckets, BUCKETS + 1)
+    sets = id_and_text(docs, text_col, text_col).mapInArrow(word_sets, "words binary").distinct()
+    counts = count_buckets(sets, buckets, BUCKETS + 1)
     n = max(1, int(counts[BUCKETS]))
-    return (counts[:BUCKETS] >= max(2, least * n)) & (counts[:BUCKETS] <= most * n)
+    shares = np.maximum(counts[:BUCKETS], 1) / n
+    ranks = np.clip(np.ceil(8 * np.log2(shares / most)), 0, 254).astype(np.uint8)
+    ranks[counts[:BUCKETS] < max(2, least * n)] = 255
+    return ranks
 
 
 def fingerprint(text: bytes, lexicon: np.ndarray) -> str:
     """Level and part hashes of one text, in hexadecimal.
 
-    Texts without any word of the lexicon use all their words.  The level
-    says how small the parts are: about two of the text's words fall in each.
+    The words of least rank are used, half of the text's words or more.  The
+    level says how small the parts are: about two of the used words fall in each.
     """
     terms = _terms(text)
-    known = terms[lexicon[terms & np.uint32(BUCKETS - 1)]]
-    terms = known if len(known) else terms
+    if len(terms):
+        ranks = lexicon[terms & np.uint32(BUCKETS - 1)]
+        terms = terms[ranks <= np.sort(ranks)[(len(ranks) - 1) // 2]]
     level = max(0, round(np.log2(len(terms) / 2))) if len(terms) else 0
     wide = terms.astype(np.uint64) + np.uint64(1)
     hashes = []
@@ -112,12 +127,12 @@ def add_fingerprints(
     The text columns are dropped, all others and the order of rows stay.  A
     null text counts as empty; equal texts have equal fingerprints.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(lexicon))
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     texts = [docs.columns.index(text) for text, _ in columns]
     others = [i for i in range(len(docs.columns)) if i not in texts]
 
     def add(batches):
-        lexicon = np.unpackbits(shared.value).astype(bool)
+        lexicon = shared.value
         for batch in batches:
             new = [
                 pa.array([fingerprint(t, lexicon) for t in as_bytes(batch.column(i))], pa.string())

@@ -94,6 +94,34 @@ def test_fingerprints(spark, stored_docs):
     assert (got["near"] > got["far"]).mean() > 0.9
 
 
+def test_fingerprints_in_a_large_group_of_copies(spark):
+    """A third of the documents are copies of one text, another third are near copies (made up)."""
+    rng = np.random.RandomState(4)
+    text = lambda n: [f"w{int(i)}" for i in 3000 * rng.rand(n) ** 2]
+    copy, near = [f"c{i}" for i in range(150)], [f"n{i}" for i in range(150)]
+    edits = []
+    for _ in range(200):
+        words = list(near)
+        for place in rng.choice(150, 6, replace=False):
+            words[place] = f"w{rng.randint(3000)}"
+        edits.append(" ".join(words))
+    others = [" ".join(text(150)) for _ in range(200)]
+    rows = [(t,) for t in [" ".join(copy)] * 200 + edits + others]
+    lexicon = fingerprints.band_lexicon(spark.createDataFrame(rows, "text string"))
+    mark = lambda t: fingerprints.fingerprint(t.encode(), lexicon)
+
+    def edited(text, other):
+        """Likeness after a third of the words, any of them, made way for another text's."""
+        words = text.split()
+        kept = [words[i] for i in rng.permutation(len(words))[len(words) // 3 :]]
+        return fingerprints._alike(mark(text), mark(" ".join(kept + other.split()[: len(words) // 3])))
+
+    of_copy = np.mean([edited(" ".join(copy), t) for t in others])
+    assert of_copy > 0.1 and of_copy > 0.7 * np.mean([edited(a, b) for a, b in zip(others, others[1:])])
+    assert np.mean([fingerprints._alike(mark(a), mark(b)) for a, b in zip(edits, edits[1:])]) > 0.5
+    assert np.mean([fingerprints._alike(mark(a), mark(b)) for a, b in zip(others, others[1:])]) < 0.1
+
+
 def test_fingerprints_of_odd_rows(odd_docs, no_docs):
     lexicon = fingerprints.band_lexicon(odd_docs)
     marked = fingerprints.add_fingerprints(odd_docs, lexicon, [("text", "mark")]).collect()
