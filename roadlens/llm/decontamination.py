@@ -2,10 +2,10 @@
 
 Every task indexes its own documents: for each word that occurs in the
 benchmark, the sorted list of places where it stands.  A passage is looked up
-from its rarest words: their lists, moved back by the words' offsets in the
-passage, are intersected until only the places remain where the whole passage
-stands.  Places where just the rarest words keep their distances are reported
-as near matches.
+from its rarest words, one more than may be missing: their lists, moved back by
+the words' offsets in the passage, hold every place where enough of it stands.
+Places with all words are exact matches; where up to a quarter of the words are
+others, whichever they are, the match is a near one.
 """
 
 from __future__ import annotations
@@ -54,8 +54,8 @@ class Passages:
         self.owners = [sorted(items) for items in owners.values()]
         self.windows = [np.array(codes) for codes in owners]
 
-    def search(self, codes: np.ndarray, docs: np.ndarray, near_words: int = 3):
-        """Exact places (window, first word) and near windows with their documents.
+    def search(self, codes: np.ndarray, docs: np.ndarray):
+        """Exact and near places, both as (window, first words).
 
         ``codes`` are the words of all documents in a row (-1: not in the
         benchmark), ``docs`` the document of each word.
@@ -67,22 +67,30 @@ class Passages:
         sizes = np.diff(ends, prepend=0)
         exact, near = [], []
         for number, window in enumerate(self.windows):
-            rarest = np.argsort(sizes[window], kind="stable")
-            first = window[rarest[0]]
-            starts = places[ends[first] - sizes[first] : ends[first]] - rarest[0]
+            spare = len(window) // 4
+            # counts only decide where to look first, not what is found
+            rarest = np.argsort(sizes[window], kind="stable")[: spare + 1]
+            if not sizes[window[rarest[-1]]]:
+                continue
+            starts = np.concatenate([
+                places[ends[word] - sizes[word] : ends[word]] - offset
+                for word, offset in zip(window[rarest], rarest)
+            ])
             starts = starts[(starts >= 0) & (starts + len(window) <= len(codes))]
-            starts = starts[docs[starts] == docs[starts + len(window) - 1]] if len(starts) else starts
-            for step, offset in enumerate(rarest[1:], 2):
-                if not len(starts):
-                    break
-                word = window[offset]
-                moved = places[ends[word] - sizes[word] : ends[word]] - offset
-                at = np.minimum(np.searchsorted(moved, starts), len(moved) - 1)
-                starts = starts[moved[at] == starts] if len(moved) else moved
-                if step == near_words and len(starts):
-                    near.append((number, starts))
+            starts = starts[docs[starts] == docs[starts + len(window) - 1]]
+            missing = np.zeros(len(starts), np.int64)
+            for offset, word in enumerate(window):
+                missing += codes[starts + offset] != word
+                if offset >= spare:
+                    left = missing <= spare
+                    starts, missing = starts[left], missing[left]
+                    if not len(starts):
+                        break
             if len(starts):
-                exact.append((number, starts))
+                near.append((number, starts))
+                whole = np.unique(starts[missing == 0])
+                if len(whole):
+                    exact.append((number, whole))
         return exact, near
 
 
@@ -102,7 +110,7 @@ def find_passages(
     but not none, is one passage.  Returns doc_id, n_words, n_hit (words inside
     any exact passage), items (sorted ids of items with an exact passage),
     spans ([first word, number of words] of each hit stretch) and near_items
-    (items whose rarest words of a passage keep their distances).  Null texts
+    (items of which three quarters of a passage's words or more keep their places).  Null texts
     have no words, null items no passages; equal ids of items count as one.
 
     The benchmark is a query set: it is read in blocks of about

@@ -125,6 +125,21 @@ def test_benchmark_passages(spark, docs, small_root, block_chars):
     assert all(set(r["items"]) <= set(r.near_items) or len(r["items"]) for r in got)
 
 
+def test_near_passages_do_not_depend_on_other_documents(spark):
+    """Any three words of a passage may be others, alone or beside documents with its words (made up)."""
+    words = [f"q{i}" for i in range(13)]
+    benchmark = spark.createDataFrame([("item", " ".join(words))], "item_id string, text string")
+    replaced = lambda *places: " ".join("other" if i in places else w for i, w in enumerate(words))
+    rows = [(i, f"before {replaced(i)} after") for i in range(13)]
+    rows += [(20 + i, replaced(i, (i + 4) % 13, (i + 7) % 13)) for i in range(13)]
+    rows += [(40, replaced(0, 3, 6, 9)), (41, " ".join(reversed(words)))]
+    more = [(100 + i, f"{word} " * (i + 1)) for i, word in enumerate(words)]
+    for own in (rows, rows + more, *([row] for row in rows[:3])):
+        docs = spark.createDataFrame(own, "doc_id long, text string").coalesce(1)
+        found = {r.doc_id: r.near_items for r in decontamination.find_passages(docs, benchmark).collect()}
+        assert found == {doc_id: ["item"] if doc_id < 40 else [] for doc_id, _ in own}
+
+
 LICENSED = [
     (1, "Apache license and GNU General\nPublic License; cc-by, CC BY. mit license mit license"),
     (2, "gnu general license"), (3, None), (4, "cc  by"), (5, "x " * 62 + "the apache license " * 40),
