@@ -18,20 +18,32 @@ from roadlens.session import materialize
 from roadlens.sources.tables import load
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key that only rows with equal id and equal text share.
+
+    Keys are ordered by id; those of rows without an id come last.
+    """
+    key = F.struct(
+        F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")
+    )
+    return docs.withColumn("__key", key)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is not in ``rejected``; a missing id counts as one.
+    """Rows of ``docs`` whose key is not among the doc_id of ``rejected``.
 
-    The rejected ids are stored first: knowing their size, Spark sends a short
+    The rejected keys are stored first: knowing their size, Spark sends a short
     list to the documents instead of moving all texts.
     """
-    ids = materialize(rejected.select(F.col("doc_id").alias("__id")).distinct(), "rejected")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["__id"]), "left_anti")
+    keys = materialize(rejected.select(F.col("doc_id").alias("__id")).distinct(), "rejected")
+    return docs.join(keys, F.col("__key") == F.col("__id"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that are not predicted to be toxic."""
-    scores = toxicity.score_toxicity(docs, load(spark, root, "labels"))
-    return _without(docs, scores.where("predicted = 1"))
+    docs = _keyed(docs)
+    scores = toxicity.score_toxicity(docs, load(spark, root, "labels"), key_col="__key")
+    return _without(docs, scores.where("predicted = 1")).drop("__key")
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,20 +56,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Rows that repeat both an id and a text stay once.
     """
-    groups = materialize(ngram_join.near_duplicate_groups(docs), "groups")
+    docs = _keyed(docs)
+    groups = materialize(ngram_join.near_duplicate_groups(docs, id_col="__key"), "groups")
     first = _without(docs, groups.where("not doc_id <=> component_id"))
     repeated = groups.groupBy("doc_id").count().where("count > 1")
     single = _without(first, repeated)
     copies = first.join(
-        repeated.select(F.col("doc_id").alias("__id")), F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi"
+        repeated.select(F.col("doc_id").alias("__id")), F.col("__key") == F.col("__id"), "left_semi"
     )
-    return single.unionAll(copies.dropDuplicates(["doc_id", "text"]))
+    return single.unionAll(copies.dropDuplicates(["doc_id", "text"])).drop("__key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents of which less than a twentieth are benchmark passages."""
-    found = decontamination.find_passages(docs, load(spark, root, "benchmark"))
-    return _without(docs, found.where(decontamination.is_contaminated()))
+    docs = _keyed(docs)
+    found = decontamination.find_passages(docs, load(spark, root, "benchmark"), id_col="__key")
+    return _without(docs, found.where(decontamination.is_contaminated())).drop("__key")
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -223,6 +223,7 @@ def score_toxicity(
     label_col: str = "toxic",
     id_col: str = "doc_id",
     text_col: str = "text",
+    key_col: str | None = None,
 ) -> DataFrame:
     """(doc_id, held_out, score, predicted, worst_at) of every whole text.
 
@@ -230,7 +231,9 @@ def score_toxicity(
     at most about ``per_label`` documents of each label that are not held out.
     score is the chance of label 1, predicted whether it reaches ``threshold``
     and worst_at the byte where the most telling window begins.  Null texts
-    count as empty; empty texts are scored like texts without any insult.
+    count as empty; empty texts are scored like texts without any insult.  Where
+    ids are missing or repeated, ``key_col`` names a column to return as doc_id;
+    labels are still found by ``id_col``.
     """
     source = id_and_text(docs, id_col, text_col)
     sample = labelled_sample(source, labels, label_col, per_label).toPandas()
@@ -240,6 +243,9 @@ def score_toxicity(
         sample["weight"].to_numpy(np.float64),
     )
 
+    if key_col:
+        source = id_and_text(docs, key_col, text_col)
+
     def score(batches):
         for batch in batches:
             best, first = _worst_in(as_bytes(batch.column(1)), model.weights)
