@@ -1,16 +1,11 @@
-import os
 import tempfile
 
 import pytest
+from compare import data_root
 
 from roadlens.session import build_session
 
 
-def data_root(name: str) -> str:
-    """A folder of stored tables under the test data directory."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", shuffle_partitions=8, driver_memory="4g")

@@ -5,8 +5,7 @@ from roadlens.operators import datasets as DS
 from roadlens.operators import models as M
 from roadlens.plans import model_queries as Q
 
-from compare import assert_same, duck
-from conftest import data_root
+from compare import assert_same, data_root, duck
 
 CASES = [
     (Q.ensemble_scores, Q.ENSEMBLE_SCORES_SQL),

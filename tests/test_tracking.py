@@ -6,7 +6,7 @@ from roadlens.operators import trajectories as TR
 from roadlens.operators.tracking import track_vehicles_with_ends
 from roadlens.plans import tracking_jobs as J
 
-from conftest import data_root
+from compare import data_root
 
 
 def _worked(spark, lanes=1, frames=range(1, 13), offset=0):
