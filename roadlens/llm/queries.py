@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from roadlens.llm import (
     decontamination,
+    filter_audit,
     license_scan,
     line_dedup,
     ngram_join,
     packing,
+    piece_codec,
     quality,
     substring_dedup,
     token_counts as counts,
@@ -111,3 +113,21 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_pieces(
         pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     )
+
+
+def filter_order_report(spark: SparkSession, root: str) -> DataFrame:
+    """What five cleaning filters remove in each of their 120 orders, by language."""
+    return filter_audit.audit_filter_orders(load(spark, root, "documents"), load(spark, root, "labels"))
+
+
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of every document by the 32,000-piece vocabulary, their places, and what they spell."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return piece_codec.encode_texts(load(spark, root, "documents"), model, decoded=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2("bounds", 256).alias("bounds_sha256"),
+    )
