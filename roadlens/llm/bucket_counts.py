@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame
 CHUNK = 1 << 12
 
 
+def _narrowest(counts: np.ndarray) -> str:
+    """The smallest type that holds all of ``counts``."""
+    top = int(counts.max())
+    return next(f"<u{size}" for size in (1, 2, 4, 8) if top < 1 << 8 * size)
+
+
 def count_buckets(
     docs: DataFrame, buckets_of: Callable[[pa.RecordBatch], np.ndarray], size: int
 ) -> np.ndarray:
@@ -25,7 +31,7 @@ def count_buckets(
         total = np.zeros(-(-size // CHUNK) * CHUNK, np.int64)
         for batch in batches:
             total += np.bincount(buckets_of(batch), minlength=len(total))
-        parts = [part.astype("<u4").tobytes() for part in total.reshape(-1, CHUNK)]
+        parts = [part.astype(_narrowest(part)).tobytes() for part in total.reshape(-1, CHUNK)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
             ["chunk", "counts"],
@@ -36,7 +42,7 @@ def count_buckets(
         for batch in batches:
             for chunk, counts in zip(*(column.to_pylist() for column in batch.columns)):
                 own = sums.setdefault(chunk, np.zeros(CHUNK, np.int64))
-                own += np.frombuffer(counts, "<u4")
+                own += np.frombuffer(counts, f"<u{len(counts) // CHUNK}")
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(list(sums), pa.int32()),

@@ -2,22 +2,22 @@
 
 Very common words say little about a text and very rare ones change with every
 typo, so a fingerprint looks first at words within a band of document
-frequency.  Where these are under half of a text's words, as in a text that
-very many documents share, its next rarer words join them.  Of these, each of many random parts of the lexicon keeps a few;
-the kept words are sorted and hashed.  Texts that share most of their words
-agree in many parts, others in hardly any.
+frequency.  Where these are under half of a text's words, as in a
+text that very many documents share, its next rarer words join them.  Each of
+many random parts of the lexicon, large and small ones, keeps some of these
+words, which are sorted and hashed.  Texts that share most of their words agree
+in many parts, others in hardly any.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from zlib import crc32
+from functools import lru_cache
+from zlib import compress, crc32, decompress
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.llm.bucket_counts import count_buckets
@@ -25,9 +25,9 @@ from roadlens.llm.decontamination import words_of
 from roadlens.llm.text_io import as_bytes, id_and_text
 
 BUCKETS = 1 << 20
-PARTS = 16
-# An odd multiplier for each part of the lexicon, for even and for odd levels.
-MIXERS = np.random.RandomState(77).randint(0, 1 << 62, (2, PARTS, 1), dtype=np.int64)
+PARTS, LEVELS = 24, 12
+# An odd multiplier for each draw of lexicon parts.
+MIXERS = np.random.RandomState(77).randint(0, 1 << 62, (PARTS, 1), dtype=np.int64)
 MIXERS = MIXERS.astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -37,6 +37,21 @@ def _terms(text: bytes) -> np.ndarray:
     return np.unique(np.fromiter(map(crc32, words), np.uint32, len(words)))
 
 
+def _packed(buckets: np.ndarray) -> bytes:
+    """Sorted bucket numbers in short: their distances, low bytes first, then high bytes."""
+    gaps = np.diff(buckets.astype(np.int64), prepend=-1)
+    # a distance of 65,535 or more takes several places
+    full = gaps // 0xFFFF
+    places = np.repeat(0xFFFF, len(gaps) + full.sum())
+    places[np.cumsum(full + 1) - 1] = gaps % 0xFFFF
+    return compress(places.astype("<u2").view(np.uint8).reshape(-1, 2).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    places = np.frombuffer(decompress(packed), np.uint8).reshape(2, -1).T.copy().view("<u2").ravel()
+    return (np.cumsum(places, dtype=np.int64) - 1)[places < 0xFFFF]
+
+
 def band_lexicon(
     docs: DataFrame, least: float = 0.0001, most: float = 0.05, text_col: str = "text"
 ) -> np.ndarray:
@@ -51,15 +66,14 @@ def band_lexicon(
     def word_sets(batches):
         for batch in batches:
             found = [
-                np.unique(_terms(text) & np.uint32(BUCKETS - 1)).astype("<u4").tobytes()
+                _packed(np.unique(_terms(text) & np.uint32(BUCKETS - 1)))
                 for text in as_bytes(batch.column(1))
             ]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["words"])
 
     def buckets(batch: pa.RecordBatch) -> np.ndarray:
-        found = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4")
         # a last entry counts the sets
-        return np.concatenate([found, np.full(batch.num_rows, BUCKETS)]).astype(np.int64)
+        return np.concatenate([*map(_unpacked, batch.column(0).to_pylist()), np.full(batch.num_rows, BUCKETS)])
 
     sets = id_and_text(docs, text_col, text_col).mapInArrow(word_sets, "words binary").distinct()
     counts = count_buckets(sets, buckets, BUCKETS + 1)
@@ -71,76 +85,85 @@ def band_lexicon(
 
 
 def fingerprint(text: bytes, lexicon: np.ndarray) -> str:
-    """Level and part hashes of one text, in hexadecimal.
+    """One byte for each part of the lexicon, in hexadecimal; zero where the text has no word in it.
 
     The words of least rank are used, half of the text's words or more.  The
-    level says how small the parts are: about two of the used words fall in each.
+    parts are the same for all texts: level 0 holds the whole lexicon, and each
+    further level half the words of the one before, in ``PARTS`` draws.
     """
     terms = _terms(text)
     if len(terms):
         ranks = lexicon[terms & np.uint32(BUCKETS - 1)]
         terms = terms[ranks <= np.sort(ranks)[(len(ranks) - 1) // 2]]
-    level = max(0, round(np.log2(len(terms) / 2))) if len(terms) else 0
-    wide = terms.astype(np.uint64) + np.uint64(1)
-    hashes = []
-    for at in (level, level + 1):
-        mixed = wide * MIXERS[at % 2]
-        if at:
-            # the words that this part of the lexicon keeps: one in 2 ** at
-            mixed[mixed >> np.uint64(64 - at) != 0] = 0
-        # words are sorted and distinct, so equal sets give equal sums
-        total = (mixed * (mixed >> np.uint64(7) | np.uint64(1))).sum(axis=1, dtype=np.uint64)
-        short = (total >> np.uint64(20)) % np.uint64(65535) + np.uint64(1)
-        hashes.append(np.where(mixed.any(axis=1), short, 0).astype(">u2").tobytes().hex())
-    return f"{level:02x}" + "".join(hashes)
-
-
-def _alike(one: str, other: str) -> float:
-    """Share of the parts filled on either side that have equal hashes."""
+    mixed = (terms.astype(np.uint64) + np.uint64(1)) * MIXERS
+    # the last level that still holds a word: one more for each leading zero bit
+    last = np.minimum(64 - np.frexp(mixed.astype(np.float64))[1], LEVELS - 1)
+    # odd numbers of 24 bits, whose sums are exact
+    values = (mixed >> np.uint64(20) & np.uint64(0xFFFFFF) | np.uint64(1)).astype(np.float64)
+    places = last * PARTS + np.arange(PARTS)[:, None]
+    total = np.bincount(places.ravel(), values.ravel(), LEVELS * PARTS).reshape(LEVELS, PARTS)
+    total = np.cumsum(total[::-1], axis=0)[::-1]
+    bytes_of = np.where(total > 0, total % 255 + 1, 0).astype(np.uint8)
+    return bytes_of.tobytes().hex()
+
+
+def likeness(one: str, other: str) -> float:
+    """About the share of both texts' used words that they have in common.
+
+    Small parts hold one word of the two texts or none, so the share of equal
+    ones among those that are not empty tells it.  The smallest parts count, as
+    many levels as it takes to fill ``PARTS`` of them.
+    """
     if one == other:
         return 1.0
-    levels = [int(one[:2], 16), int(other[:2], 16)]
-    same = filled = 0
-    for level in range(max(levels), min(levels) + 2):
-        a, b = (
-            np.frombuffer(bytes.fromhex(text[2:]), ">u2").reshape(2, PARTS)[level - own]
-            for text, own in zip((one, other), levels)
-        )
-        filled += int(((a > 0) | (b > 0)).sum())
-        same += int(((a == b) & (a > 0)).sum())
-    return same / filled if filled else 0.0
-
-
-@F.pandas_udf(T.DoubleType())
-def fingerprint_likeness(one: pd.Series, other: pd.Series) -> pd.Series:
-    """Share of lexicon parts in which two fingerprints agree; null if one is missing."""
-    return pd.Series([
-        None if a is None or b is None else _alike(a, b) for a, b in zip(one, other)
-    ], dtype="float64")
+    a, b = (np.frombuffer(bytes.fromhex(text), np.uint8).reshape(LEVELS, PARTS)[::-1] for text in (one, other))
+    filled = np.cumsum(((a > 0) | (b > 0)).sum(axis=1))
+    same = np.cumsum(((a == b) & (a > 0)).sum(axis=1))
+    level = min(int(np.searchsorted(filled, PARTS)), LEVELS - 1)
+    return float(same[level] / filled[level])
 
 
 def add_fingerprints(
-    docs: DataFrame, lexicon: np.ndarray, columns: Sequence[tuple[str, str]]
+    docs: DataFrame,
+    lexicon: np.ndarray,
+    columns: Sequence[tuple[str, str]],
+    compared: Sequence[tuple[str, str, str]] = (),
 ) -> DataFrame:
     """``docs`` with a fingerprint for each (text column, new column) pair.
 
+    ``compared`` lists (one new column, another, column for their likeness).
     The text columns are dropped, all others and the order of rows stay.  A
-    null text counts as empty; equal texts have equal fingerprints.
+    null text counts as empty; equal texts have equal fingerprints.  Every row,
+    repeated or not, gives one row; an empty table gives an empty table.
     """
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     texts = [docs.columns.index(text) for text, _ in columns]
     others = [i for i in range(len(docs.columns)) if i not in texts]
+    names = [name for _, name in columns]
 
     def add(batches):
-        lexicon = shared.value
+        # a text often stands in neighbouring rows too
+        mark = lru_cache(16)(lambda text: fingerprint(text, shared.value))
         for batch in batches:
-            new = [
-                pa.array([fingerprint(t, lexicon) for t in as_bytes(batch.column(i))], pa.string())
-                for i in texts
-            ]
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in others), *new], schema.names)
+            for at in range(0, batch.num_rows, 1000):
+                rows = batch.slice(at, 1000)
+                found = {name: [] for name in names}
+                for row in zip(*(as_bytes(rows.column(i)) for i in texts)):
+                    for name, text in zip(names, row):
+                        found[name].append(mark(text))
+                alike = [list(map(likeness, found[one], found[other])) for one, other, _ in compared]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(rows.column(i) for i in others),
+                        *(pa.array(found[name], pa.string()) for name in names),
+                        *(pa.array(values, pa.float64()) for values in alike),
+                    ],
+                    schema.names,
+                )
 
     schema = T.StructType([docs.schema[i] for i in others])
-    for _, name in columns:
+    for name in names:
         schema = schema.add(name, T.StringType())
+    for *_, name in compared:
+        schema = schema.add(name, T.DoubleType())
     return docs.mapInArrow(add, schema)

@@ -82,16 +82,23 @@ def test_fingerprints(spark, stored_docs):
     lexicon = fingerprints.band_lexicon(stored_docs, most=0.3)
     marks = [fingerprints.fingerprint(text, lexicon) for text in rows]
     edited = [fingerprints.fingerprint(a[: 2 * len(a) // 3] + b[: len(a) // 3], lexicon) for a, b in zip(rows, rows[1:])]
-    frame = spark.createDataFrame(
-        [(a, b, c) for a, b, c in zip(marks, edited, marks[1:])], "own string, edited string, following string"
-    )
-    got = frame.select(
-        fingerprints.fingerprint_likeness("own", "edited").alias("near"),
-        fingerprints.fingerprint_likeness("own", "following").alias("far"),
-        fingerprints.fingerprint_likeness("own", "own").alias("same"),
-    ).toPandas()
-    assert (got["same"] == 1).all()
-    assert (got["near"] > got["far"]).mean() > 0.9
+    near = [fingerprints.likeness(a, b) for a, b in zip(marks, edited)]
+    far = [fingerprints.likeness(a, b) for a, b in zip(marks, marks[1:])]
+    assert all(fingerprints.likeness(mark, mark) == 1 for mark in marks)
+    assert np.mean(np.array(near) > np.array(far)) > 0.9
+
+
+def test_fingerprints_of_texts_of_different_length():
+    """Likeness is about the share of common words, for a text and a longer one that holds it."""
+    rng = np.random.RandomState(9)
+    lexicon = np.zeros(fingerprints.BUCKETS, np.uint8)
+    for n, share in ((100, 1), (130, 0.77), (200, 0.5), (420, 0.24), (1600, 0.06)):
+        found = []
+        for _ in range(100):
+            words = [f"w{i}" for i in rng.choice(100_000, n, replace=False)]
+            marks = [fingerprints.fingerprint(" ".join(part).encode(), lexicon) for part in (words, words[:100])]
+            found.append(fingerprints.likeness(*marks))
+        assert abs(np.mean(found) - share) < 0.1
 
 
 def test_fingerprints_in_a_large_group_of_copies(spark):
@@ -114,20 +121,35 @@ def test_fingerprints_in_a_large_group_of_copies(spark):
         """Likeness after a third of the words, any of them, made way for another text's."""
         words = text.split()
         kept = [words[i] for i in rng.permutation(len(words))[len(words) // 3 :]]
-        return fingerprints._alike(mark(text), mark(" ".join(kept + other.split()[: len(words) // 3])))
+        return fingerprints.likeness(mark(text), mark(" ".join(kept + other.split()[: len(words) // 3])))
 
     of_copy = np.mean([edited(" ".join(copy), t) for t in others])
     assert of_copy > 0.1 and of_copy > 0.7 * np.mean([edited(a, b) for a, b in zip(others, others[1:])])
-    assert np.mean([fingerprints._alike(mark(a), mark(b)) for a, b in zip(edits, edits[1:])]) > 0.5
-    assert np.mean([fingerprints._alike(mark(a), mark(b)) for a, b in zip(others, others[1:])]) < 0.1
+    assert np.mean([fingerprints.likeness(mark(a), mark(b)) for a, b in zip(edits, edits[1:])]) > 0.5
+    assert np.mean([fingerprints.likeness(mark(a), mark(b)) for a, b in zip(others, others[1:])]) < 0.1
+
+
+def test_packed_word_sets():
+    rng = np.random.RandomState(1)
+    for n in (0, 1, 2, 30, 5000):
+        buckets = np.unique(rng.randint(0, fingerprints.BUCKETS, n))
+        assert (fingerprints._unpacked(fingerprints._packed(buckets)) == buckets).all()
+    ends = np.array([0, 65534, 65535, 2 * 65535, fingerprints.BUCKETS - 1])
+    assert (fingerprints._unpacked(fingerprints._packed(ends)) == ends).all()
 
 
 def test_fingerprints_of_odd_rows(odd_docs, no_docs):
     lexicon = fingerprints.band_lexicon(odd_docs)
-    marked = fingerprints.add_fingerprints(odd_docs, lexicon, [("text", "mark")]).collect()
+    both = odd_docs.selectExpr("doc_id", "text", "upper(text) as capitals")
+    marked = fingerprints.add_fingerprints(
+        both, lexicon, [("text", "mark"), ("capitals", "capitals_mark")], [("mark", "capitals_mark", "alike")]
+    ).collect()
+    assert len(marked) == odd_docs.count()
     texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
     by_text = {}
     for r in marked:
         assert by_text.setdefault(texts[r.doc_id], r.mark) == r.mark
+        assert r.mark == fingerprints.fingerprint(texts[r.doc_id].encode(), lexicon)
+        assert r.alike == fingerprints.likeness(r.mark, r.capitals_mark)
     empty = fingerprints.band_lexicon(no_docs)
     assert fingerprints.add_fingerprints(no_docs, empty, [("text", "mark")]).count() == 0
