@@ -5,9 +5,10 @@ number of any ``STRETCH_PLACES`` places in a row are marked, and the
 ``min_chunk`` bytes from each mark are a chunk.  Equal passages get equal marks
 wherever they stand, and none of ``min_chunk + STRETCH_PLACES - 1`` bytes or
 more is without one; chunks of longer passages touch.  Of the chunks with one
-digest the first stays, by document id and place.  Where the others begin and
-end, the text is compared with that of the first, byte by byte, until the two
-differ.  A stretch that is long enough then is cut, in whole words.
+digest the first stays, by document id and place.  The others form a stretch as
+long as their first copies stand side by side too.  Where a stretch begins and
+ends, the text is compared with that of the first copy, byte by byte, until the
+two differ.  A stretch that is long enough then is cut, in whole words.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +30,9 @@ GEAR[0] = 0
 STRETCH = 1 << 20
 STRETCH_PLACES = 41
 HASHED = 32
+# How many bytes beyond its chunks a stretch is compared with its first copy.
+# More than a short stretch has, so one within a longer repeat does not split it.
+REACH = 200
 
 
 def _best_of_each(numbers: np.ndarray, n: int, best) -> np.ndarray:
@@ -173,10 +177,13 @@ def _edges(source: DataFrame, min_chunk: int) -> DataFrame:
     ``room`` is how far a chunk may grow to the left before it meets its copy.
     """
     in_doc = Window.partitionBy("doc_id", "version").orderBy("start")
+    # where the text came from: equal for neighbours whose first copies are neighbours too
+    origin = F.struct("first_id", "first_version", F.col("start") - F.col("first_start"))
     edges = materialize(
         _repeated_chunks(source, min_chunk)
-        .withColumn("opens", F.coalesce(F.lag("start").over(in_doc) + min_chunk < F.col("start"), F.lit(True)))
-        .withColumn("closes", F.coalesce(F.lead("start").over(in_doc) > F.col("start") + min_chunk, F.lit(True)))
+        .withColumn("origin", F.xxhash64(origin))
+        .withColumn("opens", ~_continued(F.lag, in_doc, min_chunk))
+        .withColumn("closes", ~_continued(F.lead, in_doc, min_chunk))
         .where("opens or closes"),
         "repeats",
     )
@@ -184,15 +191,14 @@ def _edges(source: DataFrame, min_chunk: int) -> DataFrame:
         F.col("first_id").alias("at_id"), F.col("first_version").alias("at_version"), F.col("first_start").alias("at")
     ).distinct()
     text, at = F.col("text").cast("binary"), F.col("at").cast("int")
-    size = F.lit(min_chunk)
     around = (
         source.join(asked, F.col("doc_id").eqNullSafe(F.col("at_id")) & (F.col("version") == F.col("at_version")))
         .select(
             "at_id",
             "at_version",
             "at",
-            text.substr(F.greatest(at - size, F.lit(0)) + 1, F.least(at, size)).alias("before"),
-            text.substr(at + size + 1, size).alias("after"),
+            text.substr(F.greatest(at - REACH, F.lit(0)) + 1, F.least(at, F.lit(REACH))).alias("before"),
+            text.substr(at + min_chunk + 1, F.lit(REACH)).alias("after"),
         )
         .dropDuplicates(["at_id", "at_version", "at"])
     )
@@ -202,7 +208,13 @@ def _edges(source: DataFrame, min_chunk: int) -> DataFrame:
         F.col("first_id").eqNullSafe(F.col("at_id"))
         & (F.col("first_version") == F.col("at_version"))
         & (F.col("first_start") == F.col("at")),
-    ).withColumn("room", F.when(own, F.col("start") - F.col("first_start") - min_chunk).otherwise(min_chunk))
+    ).withColumn("room", F.when(own, F.col("start") - F.col("first_start") - min_chunk).otherwise(REACH))
+
+
+def _continued(neighbour, in_doc, min_chunk: int) -> Column:
+    """Whether the chunk before or after touches this one and comes from the same place."""
+    touches = F.abs(neighbour("start").over(in_doc) - F.col("start")) <= min_chunk
+    return F.coalesce(touches & (neighbour("origin").over(in_doc) == F.col("origin")), F.lit(False))
 
 
 def drop_repeated_passages(
@@ -219,11 +231,12 @@ def drop_repeated_passages(
     the UTF-8 text, ``n_removed`` their total.  A repeated passage is cut if it
     has ``min_span`` bytes or ``min_words`` words; it stays where it comes first
     by document id, then by place.  Null texts stay null and empty texts empty.
-     Of rows with equal id and text each keeps what the first keeps.
+    Of rows with equal id and text each keeps what the first keeps.  An
+    empty table gives an empty table.
     """
     # tells rows apart that share an id but not a text
     source = id_and_text(docs, id_col, text_col).withColumn("version", F.hash("text"))
-    edge = F.struct("start", "opens", "closes", "room", "before", "after")
+    edge = F.struct("start", "origin", "opens", "closes", "room", "before", "after")
     repeats = (
         _edges(source, min_chunk)
         .groupBy("doc_id", "version")
@@ -244,11 +257,12 @@ def drop_repeated_passages(
                 batch.column(1).is_valid().to_pylist(),
                 batch.column(2).to_pylist(),
             ):
-                own = [
-                    [start, end - start]
+                long = [
+                    (start, end)
                     for start, end in _stretches(text, repeats or (), min_chunk)
                     if end - start >= min_span or len(text[start:end].split()) >= min_words
                 ]
+                own = [[start, end - start] for start, end in _joined(long)]
                 for start, length in reversed(own):
                     text = text[:start] + text[start + length :]
                 kept.append(text if valid else None)
@@ -273,21 +287,32 @@ def drop_repeated_passages(
     return joined.mapInArrow(cut, schema)
 
 
+def _joined(stretches) -> list[tuple[int, int]]:
+    """Stretches that overlap or touch as one, in order."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(stretches):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(joined[-1][1], end)
+        else:
+            joined.append((start, end))
+    return joined
+
+
 def _stretches(text: bytes, edges, min_chunk: int) -> list[tuple[int, int]]:
-    """Start and end of every repeated stretch of a text, in whole words."""
-    joined: list[list[int]] = []
+    """Start and end of every repeated stretch of a text, in whole words.
+
+    Those from one place are joined; those from different places may overlap.
+    """
+    by_origin: dict[int, list[tuple[int, int]]] = {}
     begin = 0
     for edge in sorted(edges, key=lambda e: (e["start"], not e["opens"])):
         start, end = edge["start"], edge["start"] + min_chunk
         if edge["opens"]:
             begin = start - _shared(text[max(0, start - edge["room"]) : start][::-1], edge["before"][::-1])
         if edge["closes"]:
-            end += _shared(text[end : end + min_chunk], edge["after"])
-            if joined and begin <= joined[-1][1]:
-                joined[-1][1] = max(joined[-1][1], end)
-            else:
-                joined.append([begin, end])
-    return [_whole_words(text, *own) for own in joined]
+            end += _shared(text[end : end + REACH], edge["after"])
+            by_origin.setdefault(edge["origin"], []).append((begin, end))
+    return [_whole_words(text, *own) for found in by_origin.values() for own in _joined(found)]
 
 
 def _shared(one: bytes, other: bytes) -> int:

@@ -260,6 +260,38 @@ def test_every_repeat_of_over_fifty_words_is_cut(spark):
         assert got[i].replace(" ", "") == text.replace(passage, "").replace(" ", "")
 
 
+def test_short_repeats_side_by_side_stay(spark):
+    """Eight pieces of other documents, none long enough to count, do not make a passage (made up)."""
+    rng = np.random.RandomState(12)
+    word = lambda n: "".join(chr(97 + c) for c in rng.randint(0, 26, n))
+    texts = [" ".join(word(rng.randint(5, 8)) for _ in range(200)) for _ in range(8)]
+    pieces = [" ".join(text.split()[50:68]) for text in texts]
+    rows = [*enumerate(texts), (100, " ".join(pieces)), (101, " ".join(pieces))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in substring_dedup.drop_repeated_passages(docs).collect()}
+    assert all(got[i] == text for i, text in rows[:-1])
+    # all of them together are a passage of document 100
+    assert got[101] == ""
+
+
+def test_cut_passages_stand_earlier(stored_docs):
+    """Every byte that is cut also stands before it, in stretches of at least 100 bytes."""
+    rows = {r.doc_id: (r.text or "").encode() for r in stored_docs.collect()}
+    before, n = b"", 0
+    for r in sorted(substring_dedup.drop_repeated_passages(stored_docs).collect(), key=lambda r: r.doc_id):
+        text = rows[r.doc_id]
+        for start, length in r.spans:
+            reached = start
+            for at in range(start, start + length - 99):
+                if text[at : at + 100] in before + b"\0" + text[: at + 99]:
+                    assert at <= reached
+                    reached = at + 100
+            assert reached == start + length
+            n += 1
+        before += b"\0" + text
+    assert n
+
+
 def test_same_bytes_give_same_boundaries():
     rng = np.random.RandomState(3)
     text = " ".join("".join(chr(97 + c) for c in rng.randint(0, 26, rng.randint(1, 9))) for _ in range(3000)).encode()
