@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.boxes import box_cols, centre_box, exact_centre, intersection, iou, overlapping_pairs
+from roadlens.functions.running import dense_positions, running_aggregate
 
 FRAME = ["video_id", "frame"]
 
@@ -194,10 +195,10 @@ def box_size_quantiles(clean: DataFrame) -> DataFrame:
 NET_SIZE = 416
 
 
-def unletterbox_boxes(candidates: DataFrame, videos: DataFrame, net: int = NET_SIZE) -> DataFrame:
+def unletterbox_boxes(candidates: DataFrame, videos: DataFrame, net: int = NET_SIZE, carry=()) -> DataFrame:
     """Map candidate boxes from the letterboxed square input back to
     coordinates normalised to the original image; the fitted image size uses
-    integer division."""
+    integer division.  Columns listed in ``carry`` stay."""
     size = videos.filter(F.col("width").isNotNull() & F.col("height").isNotNull()).select(
         "video_id", F.col("width").cast("long").alias("_W"), F.col("height").cast("long").alias("_H")
     )
@@ -215,9 +216,18 @@ def unletterbox_boxes(candidates: DataFrame, videos: DataFrame, net: int = NET_S
         "scores",
         "_W",
         "_H",
+        *carry,
     )
 
 
+def _both_boxes(candidates: DataFrame, videos: DataFrame) -> DataFrame:
+    """Candidates with their network boxes (``cx, cy, w, h``) and those of the
+    original image (``ucx, ucy, uw, uh``)."""
+    boxed = candidates.withColumn("_net", F.struct("cx", "cy", "w", "h"))
+    image = {"cx": "ucx", "cy": "ucy", "w": "uw", "h": "uh"}
+    return unletterbox_boxes(boxed, videos, carry=["_net"]).withColumnsRenamed(image).select("*", "_net.*").drop("_net")
+
+
 def _survivors(items: Column, threshold: float) -> Column:
     """Greedy suppression over an array of structs sorted by visiting order;
     each struct has corners ``x1, y1, x2, y2``."""
@@ -386,20 +396,7 @@ def finalize_detections(kept: DataFrame) -> DataFrame:
 def suppressed_detections(candidates: DataFrame, videos: DataFrame) -> DataFrame:
     """NMS on the network boxes, carrying the unletterboxed boxes, then
     finalize: one pass over candidates, one shuffle by frame."""
-    ub = unletterbox_boxes(candidates, videos).select(
-        *FRAME,
-        "cand_id",
-        "scores",
-        "_W",
-        "_H",
-        F.col("cx").alias("ucx"),
-        F.col("cy").alias("ucy"),
-        F.col("w").alias("uw"),
-        F.col("h").alias("uh"),
-    )
-    raw = candidates.select(*FRAME, "cand_id", "cx", "cy", "w", "h")
-    both = raw.join(ub, [*FRAME, "cand_id"])
-    kept = nms(both, payload=["ucx", "ucy", "uw", "uh", "scores", "_W", "_H"])
+    kept = nms(_both_boxes(candidates, videos), payload=["ucx", "ucy", "uw", "uh", "scores", "_W", "_H"])
     return kept.select(
         *FRAME,
         "cand_id",
@@ -451,18 +448,7 @@ EVAL_CATEGORY_IDS = (
 def export_detections(candidates: DataFrame, videos: DataFrame) -> DataFrame:
     """Per-class survivors as evaluation records: clipped pixel
     ``[x, y, width, height]`` boxes, remapped category ids and scores."""
-    ub = unletterbox_boxes(candidates, videos).select(
-        *FRAME,
-        "cand_id",
-        "_W",
-        "_H",
-        F.col("cx").alias("ucx"),
-        F.col("cy").alias("ucy"),
-        F.col("w").alias("uw"),
-        F.col("h").alias("uh"),
-    )
-    raw = candidates.select(*FRAME, "cand_id", "cx", "cy", "w", "h", "scores")
-    kept = nms_per_class(raw.join(ub, [*FRAME, "cand_id"]), payload=["ucx", "ucy", "uw", "uh", "_W", "_H"])
+    kept = nms_per_class(_both_boxes(candidates, videos), payload=["ucx", "ucy", "uw", "uh", "_W", "_H"])
     W = F.col("_W").cast("double")
     H = F.col("_H").cast("double")
     xmin = F.greatest((F.col("ucx") - F.col("uw") / 2) * W, F.lit(0.0))
@@ -579,12 +565,7 @@ def detection_recall_curve(truth_best: DataFrame) -> DataFrame:
 
 def per_class_records(candidates: DataFrame, videos: DataFrame) -> DataFrame:
     """Per-class survivors with pixel corners (clipped to the image) and score."""
-    ub = unletterbox_boxes(candidates, videos).select(
-        *FRAME, "cand_id", "_W", "_H",
-        F.col("cx").alias("ucx"), F.col("cy").alias("ucy"), F.col("w").alias("uw"), F.col("h").alias("uh"),
-    )
-    raw = candidates.select(*FRAME, "cand_id", "cx", "cy", "w", "h", "scores")
-    kept = nms_per_class(raw.join(ub, [*FRAME, "cand_id"]), payload=["ucx", "ucy", "uw", "uh", "_W", "_H"])
+    kept = nms_per_class(_both_boxes(candidates, videos), payload=["ucx", "ucy", "uw", "uh", "_W", "_H"])
     W = F.col("_W").cast("double")
     H = F.col("_H").cast("double")
     return kept.select(
@@ -596,6 +577,69 @@ def per_class_records(candidates: DataFrame, videos: DataFrame) -> DataFrame:
     )
 
 
+def average_precision(candidates: DataFrame, videos: DataFrame, truth: DataFrame, least_iou: float = RECALL_IOU) -> DataFrame:
+    """Average precision of every class over all videos together.
+
+    Detections are visited by score.  Each looks at the best overlapping truth
+    box of its frame and class and is correct if it is the first to reach
+    ``least_iou`` with it.  Ranks come from range-partitioned positions, so no
+    class is sorted in one task.
+    """
+    box = ["cx", "cy", "w", "h"]
+    known = videos.where("width is not null and height is not null").select("video_id")
+    truth = truth.select(*FRAME, "class_id", *box).distinct().join(known, "video_id", "left_semi")
+    found = (
+        nms_per_class(_both_boxes(candidates, videos), payload=["ucx", "ucy", "uw", "uh"])
+        .withColumnsRenamed({"ucx": "cx", "ucy": "cy", "uw": "w", "uh": "h"})
+        .join(truth.select(*FRAME).distinct(), FRAME, "left_semi")
+    )
+
+    def corners(df):
+        return df.withColumns(dict(zip(("x_min", "y_min", "x_max", "y_max"), centre_box())))
+
+    group = [*FRAME, "class_id"]
+    pairs = overlapping_pairs(corners(found), corners(truth), group, NORM_CELL, ["cand_id", "score"], box, "p_", "t_")
+    claims = (
+        pairs.withColumn("iou", iou(box_cols("p_"), box_cols("t_")))
+        .groupBy(*group, F.col("p_cand_id").alias("cand_id"))
+        .agg(
+            F.max("p_score").alias("score"),
+            # the largest overlap, then the smaller box values
+            F.min(F.struct(-F.col("iou"), *(F.col(f"t_{c}").alias(c) for c in box))).alias("best"),
+        )
+        .where(-F.col("best.col1") > least_iou)
+        .groupBy(*group, *(F.col(f"best.{c}").alias(c) for c in box))
+        .agg(F.min(F.struct(-F.col("score"), "cand_id"))["cand_id"].alias("cand_id"))
+        .select(*group, "cand_id", F.lit(True).alias("correct"))
+    )
+    visited = found.select(*group, "cand_id", (-F.col("score")).alias("order")).join(claims, [*group, "cand_id"], "left")
+    order = ["class_id", "order", *FRAME, "cand_id"]
+    ranked = dense_positions(visited, order, "rank")
+    correct = dense_positions(ranked.where("correct").drop("n_total"), order, "nth")
+    firsts = ranked.groupBy("class_id").agg(F.min("rank").alias("first_rank"), F.count("*").alias("n_detections"))
+    first_correct = correct.groupBy("class_id").agg(F.min("nth").alias("first_nth"), F.count("*").alias("n_correct"))
+    counts = firsts.join(first_correct, "class_id", "left")
+    precision = correct.join(counts, "class_id").select(
+        "class_id",
+        (-F.col("nth")).alias("backwards"),
+        ((F.col("nth") - F.col("first_nth") + 1) / (F.col("rank") - F.col("first_rank") + 1)).alias("precision"),
+    )
+    # the greatest precision from each correct detection on
+    later = running_aggregate(precision, ["class_id"], "backwards", "precision", "greatest", "max")
+    return (
+        truth.groupBy("class_id").agg(F.count("*").alias("n_truth"))
+        .join(counts, "class_id", "left")
+        .join(later.groupBy("class_id").agg(F.sum("greatest").alias("total")), "class_id", "left")
+        .select(
+            "class_id",
+            "n_truth",
+            F.coalesce("n_detections", F.lit(0)).alias("n_detections"),
+            F.coalesce("n_correct", F.lit(0)).alias("n_correct"),
+            (F.coalesce("total", F.lit(0.0)) / F.col("n_truth")).alias("average_precision"),
+        )
+    )
+
+
 def voc_lines(records: DataFrame) -> DataFrame:
     """Per-class VOC result lines ``image score xmin ymin xmax ymax`` with
     1-based pixel corners; column ``class_id`` says which class file a line
