@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators import tracklog as T
 from roadlens.operators import trajectories as TR
-from roadlens.operators.tracking import track_vehicles_with_ends
+from roadlens.operators.tracking import TrackerParams, VideoTracker, track_vehicles_with_ends
 from roadlens.plans import tracking_jobs as J
 
 from compare import data_root
@@ -93,3 +93,91 @@ def test_track_video_restarts_without_duplicates(spark):
     assert first == again == J.track_vehicles(spark, root).count()
     assert spark.read.text(f"{out}/turns").count() == turns
     assert spark.read.parquet(f"{out}/done").distinct().count() == spark.read.parquet(f"{out}/done").count()
+
+
+def _tracker():
+    return VideoTracker(1280, 720, 30.0, TrackerParams())
+
+
+def _seen(box, moving=True, confidence=90):
+    return {"box": box, "is_vehicle": True, "moving": moving, "confidence": confidence}
+
+
+def test_car_along_the_lower_edge_keeps_its_number():
+    """Every sixth box is one pixel lower in height; that is noise, not leaving."""
+    tracker = _tracker()
+    for frame in range(1, 41):
+        x = 100 + 12 * frame
+        rows = tracker.step(frame, [_seen((x, 620 + (frame % 6 == 0), x + 110, 710))])
+        if frame > 8:
+            assert [row[2] for row in rows] == [1], frame
+    assert tracker.ended == []
+
+
+def test_car_that_drives_out_ends_its_track():
+    tracker = _tracker()
+    for frame in range(1, 60):
+        right = min(700 + 12 * frame, 1279)
+        tracker.step(frame, [_seen((590 + 12 * frame, 300, right, 390))] if right > 600 + 12 * frame else [])
+    assert [reason for _, _, reason in tracker.ended] == ["left"]
+
+
+def test_halves_of_a_standing_car_are_merged():
+    """Both halves are too faint and still to match by themselves, but together they are the car."""
+    tracker = _tracker()
+    for frame in range(1, 11):
+        tracker.step(frame, [_seen((400, 300, 560, 400))])
+    halves = [_seen((400, 300, 490, 400), False, 40), _seen((480, 300, 560, 400), False, 40)]
+    rows = tracker.step(11, halves)
+    assert rows == [(0, 0, 1, 0, 0)]
+    assert tracker.last_boxes[0] == (400, 300, 560, 400)
+
+
+def test_lost_track_recovers_a_faint_detection():
+    """A box too faint to start or match by the usual rules is taken up by the track near it."""
+    tracker = _tracker()
+    for frame in range(1, 11):
+        tracker.step(frame, [_seen((400, 300, 500, 380))])
+    assert tracker.step(11, [_seen((425, 300, 525, 380), confidence=30)]) == [(0, 1, 1, 25, 0)]
+    assert tracker.step(12, [_seen((900, 300, 1000, 380), confidence=30)]) == []
+
+
+def test_small_pictures_are_tracked_like_large_ones(spark):
+    """One car drives through pictures of a fifth of the size, from frame 10 on; another video stands still."""
+    rows = [("v", f, 1, 2, 90, 20 + 4 * f, 100, 51 + 4 * f, 125, True, True) for f in range(10, 40)]
+    rows += [("w", f, 1, 2, 90, 50, 100, 81, 125, True, False) for f in range(5, 20)]
+    clean = spark.createDataFrame(
+        rows, "video_id string, frame int, obj_id int, y_class int, confidence int, x_min int, y_min int, x_max int, "
+        "y_max int, is_vehicle boolean, moving boolean",
+    )
+    frames = clean.selectExpr("video_id", "frame", "384 as width", "216 as height")
+    log, _, _ = J._tracked_footage(clean, frames)
+    got = {(r.video_id, r.frame): r for r in log.collect()}
+    assert len(got) == len(rows)
+    assert all((got["v", r[1]].x_min, got["v", r[1]].x_max) == (r[5], r[7]) for r in rows[:30])
+    assert [got["v", f].car_id for f in (10, 11)] == [-1, -1]
+    assert {got["v", f].car_id for f in range(20, 40)} == {1}
+    assert {got["w", f].isMoving for f in range(5, 20)} == {-1}
+
+
+def test_footage_is_tracked_once(spark, tmp_path):
+    """A second run changes nothing; a new video adds only its own rows."""
+    root, out = data_root("sf0.01"), str(tmp_path / "out")
+    stored = spark.read.parquet(f"{root}/frames.parquet")
+    first = stored.agg(F.min("video_id")).first()[0]
+    part = str(tmp_path / "part")
+    stored.where(F.col("video_id") == first).write.parquet(f"{part}/frames.parquet")
+    spark.read.parquet(f"{root}/detector_weights.parquet").write.parquet(f"{part}/detector_weights.parquet")
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    one = rows(J.footage_to_track_log(spark, part, out))
+    assert one and {r[0] for r in one} == {first}
+    assert rows(J.footage_to_track_log(spark, part, out)) == one
+    both = rows(J.footage_to_track_log(spark, root, out))
+    assert [r for r in both if r[0] == first] == one and len({r[0] for r in both}) == 2
+    for r in both:
+        assert (r[3] == -1) == (r[4] == -1) and (r[4] == -1 or r[5] in (2, 5, 7)) and (r[4] > -1 or r[11:] == (0, 0))
+    cars = [(r[0], r[1], r[4]) for r in both if r[4] > 0]
+    assert len(cars) == len(set(cars)) > 0
+    for name in ("detections", "frame_index", "track_ends", "done"):
+        assert spark.read.parquet(f"{out}/{name}").select("video_id").distinct().count() == 2
+    assert spark.read.option("recursiveFileLookup", "true").text(f"{out}/counts").count()
