@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.session import materialize
+
 
 def ensemble_scores(sample_scores: DataFrame) -> DataFrame:
     """Element-wise mean of each (id, model)'s distinct passes.
@@ -235,22 +237,29 @@ ALERT_ALPHA = 0.2
 ALERT_HIGH = 0.97
 ALERT_MEDIUM = 0.57
 
-LOCAL_SCHEMA = "video_id string, frame int, id long, threat double, _blk long, _k long, _local double"
+# frames per block of the smoothing, as a power of two
+BLOCK_BITS = 12
+
+LOCAL_SCHEMA = "model string, video_id string, frame int, id long, threat double, _blk long, _k long, _local double"
+
 
+def threat_of(scores: str, person: int = 1, animal: int = 2) -> Column:
+    """How alarming a crop is, from its class scores."""
+    return THREAT_WEIGHT * F.col(scores)[person] + F.col(scores)[animal]
 
-def _smooth_blocks(batches):
-    """In-block smoothing from 0, rows sorted by (video, block, frame, id)."""
+
+def _smooth_batches(batches):
+    """In-block smoothing from 0, rows sorted by (model, video, block, frame, id)."""
     key = None
     s = 0.0
     k = 0
     for pdf in batches:
         if len(pdf) == 0:
             continue
-        vids, blks, threat = pdf["video_id"].tolist(), pdf["_blk"].tolist(), pdf["threat"].tolist()
         local, index = [], []
-        for v, b, t in zip(vids, blks, threat):
-            if (v, b) != key:
-                key = (v, b)
+        for own, t in zip(zip(pdf["model"].tolist(), pdf["video_id"].tolist(), pdf["_blk"].tolist()), pdf["threat"].tolist()):
+            if own != key:
+                key = own
                 s, k = 0.0, 0
             s = ALERT_ALPHA * t + (1 - ALERT_ALPHA) * s
             local.append(s)
@@ -259,38 +268,34 @@ def _smooth_blocks(batches):
         yield pdf.assign(_k=index, _local=local)
 
 
-def smoothed_alerts(ensembled: DataFrame, samples: DataFrame, person: int = 1, animal: int = 2, block_bits: int = 12) -> DataFrame:
-    """Per video, in frame then id order, ``s = 0.2 threat + 0.8 s_prev`` from 0.
-
-    The recurrence is linear, so it is split by blocks of frames: each block
-    is smoothed from 0 in parallel; a fold over one row per block gives the
-    value carried into every block, ``carry_next = end_local + 0.8^n carry``;
-    an item's value is its in-block value plus the carry decayed by its
-    in-block position.  No task ever holds more than one block of a video.
-    """
-    items = ensembled.join(samples.select("id", "video_id", "frame"), "id").select(
-        "video_id",
-        "frame",
-        "id",
-        (THREAT_WEIGHT * F.col("scores")[person] + F.col("scores")[animal]).alias("threat"),
-        F.shiftright(F.col("frame").cast("long"), block_bits).alias("_blk"),
+def smooth_blocks(items: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Items (``model, video_id, frame, id, threat``) smoothed from 0 within each block of frames."""
+    keys = ["model", "video_id", "_blk"]
+    blocked = items.select(
+        "model", "video_id", "frame", "id", "threat", F.shiftright(F.col("frame").cast("long"), block_bits).alias("_blk")
     )
-    local = (
-        items.repartition("video_id", "_blk")
-        .sortWithinPartitions("video_id", "_blk", "frame", "id")
-        .mapInPandas(_smooth_blocks, LOCAL_SCHEMA)
+    return (
+        blocked.repartition(*keys)
+        .sortWithinPartitions(*keys, "frame", "id")
+        .mapInPandas(_smooth_batches, LOCAL_SCHEMA)
     )
-    from roadlens.session import checkpoint_root
 
-    checkpoint_root(local.sparkSession)
-    local = local.checkpoint(eager=True)
+
+def join_blocks(local: DataFrame) -> DataFrame:
+    """Smoothed values and levels from blocks smoothed by themselves.
+
+    A fold over one row per block gives the value carried into every block,
+    ``carry_next = end_local + 0.8^n carry``; an item's value is its in-block
+    value plus the carry decayed by its in-block position.
+    """
     keep = 1 - ALERT_ALPHA
-    ends = local.groupBy("video_id", "_blk").agg(
+    video = ["model", "video_id"]
+    ends = local.groupBy(*video, "_blk").agg(
         F.max_by("_local", "_k").alias("_end"), F.count(F.lit(1)).alias("_n")
     )
-    per_video = ends.groupBy("video_id").agg(F.array_sort(F.collect_list(F.struct("_blk", "_end", "_n"))).alias("_bs"))
+    per_video = ends.groupBy(*video).agg(F.array_sort(F.collect_list(F.struct("_blk", "_end", "_n"))).alias("_bs"))
     carries = per_video.select(
-        "video_id",
+        *video,
         F.aggregate(
             "_bs",
             F.struct(F.lit(0.0).alias("c"), F.array().cast("array<struct<_blk:long,carry:double>>").alias("out")),
@@ -299,12 +304,26 @@ def smoothed_alerts(ensembled: DataFrame, samples: DataFrame, person: int = 1, a
                 F.concat(acc["out"], F.array(F.struct(b["_blk"].alias("_blk"), acc["c"].alias("carry")))).alias("out"),
             ),
         )["out"].alias("_carry"),
-    ).select("video_id", F.explode("_carry").alias("c")).select("video_id", "c._blk", "c.carry")
-    smoothed = local.join(carries, ["video_id", "_blk"]).withColumn(
+    ).select(*video, F.inline("_carry"))
+    smoothed = local.join(carries, [*video, "_blk"]).withColumn(
         "smoothed", F.col("_local") + F.col("carry") * F.pow(F.lit(keep), F.col("_k") + 1)
     )
     level = F.when(F.col("smoothed") > ALERT_HIGH, "high").when(F.col("smoothed") > ALERT_MEDIUM, "medium").otherwise("none")
-    return smoothed.select("video_id", "frame", "id", "threat", "smoothed", level.alias("level"))
+    return smoothed.select("model", "video_id", "frame", "id", "threat", "smoothed", level.alias("level"))
+
+
+def smoothed_alerts(
+    ensembled: DataFrame, samples: DataFrame, person: int = 1, animal: int = 2, block_bits: int = BLOCK_BITS
+) -> DataFrame:
+    """Per video, in frame then id order, ``s = 0.2 threat + 0.8 s_prev`` from 0.
+
+    The recurrence is linear, so blocks of frames are smoothed in parallel and
+    joined afterwards.  No task ever holds more than one block of a video.
+    """
+    items = ensembled.join(samples.select("id", "video_id", "frame"), "id").select(
+        F.lit("").alias("model"), "video_id", "frame", "id", threat_of("scores", person, animal).alias("threat")
+    )
+    return join_blocks(materialize(smooth_blocks(items, block_bits), "smoothed-blocks")).drop("model")
 
 
 # characters that separate words when counting words for per-word perplexity

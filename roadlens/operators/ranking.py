@@ -8,8 +8,8 @@ Pairs are always disjoint within a round and never enumerated per group:
 
 * random rounds drop items into hash buckets of expected size two and pair
   them inside a bucket;
-* banded rounds number the active items of each class by rating over the
-  whole table (range-partitioned positions) and pair neighbours.
+* for banded rounds active items are range-partitioned by class and rating,
+  and neighbours meet within their partition.
 
 Ratings are written to a table under the checkpoint folder after every
 round and read back, so each round starts from a plain scan.
@@ -17,6 +17,8 @@ round and read back, so each round starts from a plain scan.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ from roadlens.session import materialize
 # Elo start rating and update factor
 START_RATING = 1500.0
 K_FACTOR = 32.0
+# most items that play among themselves between two dealings
+BAND_SIZE = 50_000
+# rounds between two dealings once no more items are cut
+ROUNDS_AT_ONCE = 10
 
 
 def random_pairs(items: DataFrame, group: str, seed: int, round_no: int) -> DataFrame:
@@ -47,15 +53,51 @@ def _pairs_of(numbered: DataFrame, keys: list[str], group: str) -> DataFrame:
     return two.filter(F.col("_c") == 2).select(group, "a", "b")
 
 
-def banded_pairs(ratings: DataFrame, group: str, round_no: int) -> DataFrame:
-    """Pairs of rating neighbours among active items of each group; the
-    pairing shifts by one every other round so neighbours change."""
-    active = ratings.filter("active").select(group, "id", (-F.col("rating")).alias("_nr"))
-    ranked = dense_positions(active, [group, "_nr", "id"], "_p")
-    first = ranked.groupBy(group).agg(F.min("_p").alias("_p0"))
-    shift = round_no % 2
-    numbered = ranked.join(first, group).withColumn("_pair", F.floor((F.col("_p") - F.col("_p0") + shift) / 2))
-    return _pairs_of(numbered, [group, "_pair"], group)
+def _play_band(ids, scores, ratings, rounds, k: float):
+    """Ratings after every item of a band has met its neighbour in each round.
+
+    Neighbours are found anew each time; the pairing shifts by one every other
+    round so that they change.
+    """
+    ratings = ratings.copy()
+    for round_no in rounds:
+        order = np.lexsort((ids, -ratings))[round_no % 2 :]
+        a, b = order[0 : len(order) - 1 : 2], order[1::2]
+        wins = (scores[a] > scores[b]) | ((scores[a] == scores[b]) & (ids[a] < ids[b]))
+        gain = k * (wins - 1 / (1 + 10 ** ((ratings[b] - ratings[a]) / 400)))
+        ratings[a] += gain
+        ratings[b] -= gain
+    return ratings
+
+
+def play_bands(items: DataFrame, group: str, rounds: range, k: float = K_FACTOR, band: int = BAND_SIZE) -> DataFrame:
+    """``items`` (``group, id, score, rating, active``) after several rounds between neighbours by rating.
+
+    Active items are dealt to tasks by group and rating, and play within bands
+    of at most ``band`` items there.
+    """
+
+    def play_sorted(batches):
+        held = None
+        for batch in batches:
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            while len(held):
+                own = held[group].to_numpy()
+                size = int((own == own[0]).argmin()) or len(own)
+                if size == len(own) and size < band:
+                    break  # the group may go on in the next batch
+                yield finished(held[: min(size, band)])
+                held = held[min(size, band) :]
+        if held is not None and len(held):
+            yield finished(held)
+
+    def finished(part):
+        values = (part[c].to_numpy() for c in ("id", "score", "rating"))
+        return part.assign(rating=_play_band(*values, rounds, k))
+
+    active = items.where("active")
+    dealt = active.repartitionByRange(group, F.desc("rating"), "id").sortWithinPartitions(group, F.desc("rating"), "id")
+    return dealt.mapInPandas(play_sorted, items.schema).unionByName(items.where("not active"))
 
 
 def play(ratings: DataFrame, pairs: DataFrame, scores: DataFrame, group: str, k: float = K_FACTOR) -> DataFrame:
@@ -81,8 +123,8 @@ def cut(ratings: DataFrame, group: str, share: float) -> DataFrame:
     limits = ratings.filter("active").groupBy(group).agg(
         F.percentile_approx("rating", share, 10000).alias("_limit")
     )
-    return ratings.join(limits, group, "left").select(
-        group, "id", "rating", (F.col("active") & (F.col("rating") >= F.coalesce(F.col("_limit"), F.lit(float("-inf"))))).alias("active")
+    return ratings.join(F.broadcast(limits), group, "left").select(
+        *(c for c in ratings.columns if c != "active"), (F.col("active") & (F.col("rating") >= F.coalesce(F.col("_limit"), F.lit(float("-inf"))))).alias("active")
     )
 
 
@@ -112,11 +154,15 @@ def elo_rank(
     for r in range(random_rounds):
         ratings = materialize(play(ratings, random_pairs(items, group, seed, r), scores, group), "elo-ratings")
     ratings = materialize(cut(ratings, group, 0.5), "elo-ratings")
-    for r in range(banded_rounds):
-        ratings = play(ratings, banded_pairs(ratings, group, r), scores, group)
-        if r < cut_rounds:
-            ratings = cut(ratings, group, cut_share)
-        ratings = materialize(ratings, "elo-ratings")
+    ratings = materialize(ratings.join(scores, [group, "id"]).select(group, "id", "score", "rating", "active"), "elo-ratings")
+    first = 0
+    while first < banded_rounds:
+        cutting = first < cut_rounds
+        last = first + 1 if cutting else min(first + ROUNDS_AT_ONCE, banded_rounds)
+        ratings = materialize(play_bands(ratings, group, range(first, last)), "elo-ratings")
+        if cutting:
+            ratings = materialize(cut(ratings, group, cut_share), "elo-ratings")
+        first = last
     ranked = dense_positions(ratings.select(group, "id", (-F.col("rating")).alias("_nr")), [group, "_nr", "id"], "_p")
     first = ranked.groupBy(group).agg(F.min("_p").alias("_p0"))
     return ranked.join(first, group).join(ratings, [group, "id"]).select(

@@ -26,8 +26,8 @@ def class_scores_of_labelled(spark: SparkSession, root: str) -> DataFrame:
 
 def elo_rank(spark: SparkSession, root: str) -> DataFrame:
     """Elo ranking of labelled crops within their class: four random rounds,
-    then eight banded rounds among the top half with 10% cuts in the first four."""
-    return R.elo_rank(class_scores_of_labelled(spark, root), "class_id", seed=7, random_rounds=4, banded_rounds=8, cut_rounds=4)
+    then a hundred banded rounds among the top half with 10% cuts in the first twenty."""
+    return R.elo_rank(class_scores_of_labelled(spark, root), "class_id", seed=7)
 
 
 def image_class_labels(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

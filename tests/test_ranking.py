@@ -21,6 +21,23 @@ def test_random_pairs_are_disjoint(spark):
     assert len(pairs) > 300
 
 
+def test_bands_play_like_one_list(spark):
+    """A band's rounds equal rounds played pair by pair in plain Python (made-up scores)."""
+    items = {i: [((i * 37) % 101) / 101, 1500.0 + i % 7] for i in range(41)}
+    rows = [(c, i, *values, i < 35) for c in (1, 2) for i, values in items.items()]
+    table = spark.createDataFrame(rows, "class_id int, id long, score double, rating double, active boolean")
+    got = {(r.class_id, r.id): r.rating for r in R.play_bands(table.coalesce(1), "class_id", range(3)).collect()}
+    for round_no in range(3):
+        order = sorted((i for i in items if i < 35), key=lambda i: (-items[i][1], i))[round_no % 2 :]
+        for a, b in zip(order[::2], order[1::2]):
+            expected = 1 / (1 + 10 ** ((items[b][1] - items[a][1]) / 400))
+            gain = 32 * ((items[a][0] > items[b][0]) - expected)
+            items[a][1] += gain
+            items[b][1] -= gain
+    assert len(got) == 82
+    assert all(abs(got[c, i] - items[i][1]) < 1e-9 for c in (1, 2) for i in items)
+
+
 def test_elo_ranks_follow_comparator(spark, root):
     scores = J.class_scores_of_labelled(spark, root)
     out = R.elo_rank(scores, "class_id", random_rounds=4, banded_rounds=4, cut_rounds=2).collect()
