@@ -70,20 +70,6 @@ def candidates_to_detections(spark: SparkSession, root: str) -> DataFrame:
     return D.detection_log(D.finalize_detections(kept))
 
 
-def write_detection_log(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write the detection log partitioned by video and its frame index,
-    empty sampled frames included."""
-    log = candidates_to_detections(spark, root)
-    candidates = load(spark, root, "candidates")
-    sized = candidates.join(
-        load(spark, root, "videos").filter(F.col("width").isNotNull() & F.col("height").isNotNull()).select("video_id"),
-        "video_id",
-    )
-    log.write.mode("overwrite").partitionBy("video_id").parquet(f"{out}/detections")
-    D.frame_index_of(log, sized).write.mode("overwrite").partitionBy("video_id").parquet(f"{out}/frame_index")
-    return log
-
-
 def export_detections(spark: SparkSession, root: str) -> DataFrame:
     return D.export_detections(load(spark, root, "candidates"), load(spark, root, "videos"))
 

@@ -18,17 +18,6 @@ def label_shard_violations(spark: SparkSession, root: str) -> DataFrame:
     return LS.label_shard_violations(load(spark, root, "label_shards"))
 
 
-def write_merged_shards(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write merged detections partitioned by video, the frame index of kept
-    blocks and the violation report; returns the merged detections."""
-    lines = load(spark, root, "label_shards")
-    merged = LS.merge_label_shards(lines)
-    merged.write.mode("overwrite").partitionBy("video_id").parquet(f"{out}/detections")
-    LS.merged_frame_index(lines).write.mode("overwrite").partitionBy("video_id").parquet(f"{out}/frame_index")
-    LS.label_shard_violations(lines).write.mode("overwrite").parquet(f"{out}/violations")
-    return merged
-
-
 def read_video_meta(spark: SparkSession, root: str) -> DataFrame:
     return VC.read_video_meta(load(spark, root, "videos"))
 
