@@ -177,13 +177,15 @@ def _edges(source: DataFrame, min_chunk: int) -> DataFrame:
     ``room`` is how far a chunk may grow to the left before it meets its copy.
     """
     in_doc = Window.partitionBy("doc_id", "version").orderBy("start")
-    # where the text came from: equal for neighbours whose first copies are neighbours too
     origin = F.struct("first_id", "first_version", F.col("start") - F.col("first_start"))
+    this = {name: F.col(name) for name in ("first_id", "first_version", "start", "first_start")}
+    before = {name: F.lag(name).over(in_doc) for name in this}
+    after = {name: F.lead(name).over(in_doc) for name in this}
     edges = materialize(
         _repeated_chunks(source, min_chunk)
         .withColumn("origin", F.xxhash64(origin))
-        .withColumn("opens", ~_continued(F.lag, in_doc, min_chunk))
-        .withColumn("closes", ~_continued(F.lead, in_doc, min_chunk))
+        .withColumn("opens", ~_goes_on(before, this, min_chunk))
+        .withColumn("closes", ~_goes_on(this, after, min_chunk))
         .where("opens or closes"),
         "repeats",
     )
@@ -211,10 +213,17 @@ def _edges(source: DataFrame, min_chunk: int) -> DataFrame:
     ).withColumn("room", F.when(own, F.col("start") - F.col("first_start") - min_chunk).otherwise(REACH))
 
 
-def _continued(neighbour, in_doc, min_chunk: int) -> Column:
-    """Whether the chunk before or after touches this one and comes from the same place."""
-    touches = F.abs(neighbour("start").over(in_doc) - F.col("start")) <= min_chunk
-    return F.coalesce(touches & (neighbour("origin").over(in_doc) == F.col("origin")), F.lit(False))
+def _goes_on(one: dict, other: dict, min_chunk: int) -> Column:
+    """Whether two chunks touch and their first copies stand side by side in one document too.
+
+    In a text that repeats itself the first copy of the next chunk can lie
+    further back, at the beginning of its period.
+    """
+    touch = other["start"] - one["start"] <= min_chunk
+    same = one["first_id"].eqNullSafe(other["first_id"]) & (one["first_version"] == other["first_version"])
+    step = other["first_start"] - one["first_start"]
+    beside = (step == other["start"] - one["start"]) | (step <= 0)
+    return F.coalesce(touch & same & beside, F.lit(False))
 
 
 def drop_repeated_passages(
@@ -304,14 +313,15 @@ def _stretches(text: bytes, edges, min_chunk: int) -> list[tuple[int, int]]:
     Those from one place are joined; those from different places may overlap.
     """
     by_origin: dict[int, list[tuple[int, int]]] = {}
-    begin = 0
+    begin = origin = 0
     for edge in sorted(edges, key=lambda e: (e["start"], not e["opens"])):
         start, end = edge["start"], edge["start"] + min_chunk
         if edge["opens"]:
+            origin = edge["origin"]
             begin = start - _shared(text[max(0, start - edge["room"]) : start][::-1], edge["before"][::-1])
         if edge["closes"]:
             end += _shared(text[end : end + REACH], edge["after"])
-            by_origin.setdefault(edge["origin"], []).append((begin, end))
+            by_origin.setdefault(origin, []).append((begin, end))
     return [_whole_words(text, *own) for found in by_origin.values() for own in _joined(found)]
 
 
