@@ -90,6 +90,51 @@ def assign_grid_targets(annotated: DataFrame, side: int = GRID_SIDE) -> DataFram
     )
 
 
+# boxes narrower or lower than this are slips of the annotator's hand
+MIN_ANCHOR_SIDE = 0.001
+
+
+def anchor_targets(annotated: DataFrame, outputs: DataFrame, side: int = GRID_SIDE) -> DataFrame:
+    """Every annotated box as a training target of the anchor-grid detector.
+
+    ``outputs`` describes the detector and names its few anchors, with sizes in
+    cells.  A box belongs to the cell of its centre and to the anchor whose
+    shape fits best (greatest IoU around one centre, smaller anchor on ties).
+    All boxes of a cell are kept, and each can be rebuilt from its row.
+    """
+    anchors = outputs.select("anchor", "anchor_w", "anchor_h").distinct().collect()
+    x, y, w, h = (F.col(c) * side for c in ("cx", "cy", "w", "h"))
+
+    def fit(anchor):
+        common = F.least(w, F.lit(anchor.anchor_w)) * F.least(h, F.lit(anchor.anchor_h))
+        return F.struct(
+            (common / (w * h + anchor.anchor_w * anchor.anchor_h - common)).alias("iou"),
+            F.lit(-anchor.anchor).alias("minus"),
+            F.lit(anchor.anchor_w).alias("w"),
+            F.lit(anchor.anchor_h).alias("h"),
+        )
+
+    inside = (F.col("cx") >= 0) & (F.col("cx") < 1) & (F.col("cy") >= 0) & (F.col("cy") < 1)
+    large = (F.col("w") >= MIN_ANCHOR_SIDE) & (F.col("h") >= MIN_ANCHOR_SIDE)
+    return (
+        annotated.where(inside & large)
+        .withColumn("best", F.array_max(F.array(*map(fit, anchors))))
+        .select(
+            "video_id",
+            "frame",
+            "class_id",
+            F.floor(y).cast("int").alias("row"),
+            F.floor(x).cast("int").alias("col"),
+            (-F.col("best.minus")).alias("anchor"),
+            "best.iou",
+            (x - F.floor(x)).alias("x_off"),
+            (y - F.floor(y)).alias("y_off"),
+            F.ln(w / F.col("best.w")).alias("log_w"),
+            F.ln(h / F.col("best.h")).alias("log_h"),
+        )
+    )
+
+
 # added to the standard deviation before dividing
 NORMALISE_EPS = 0.000001
 

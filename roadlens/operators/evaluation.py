@@ -220,6 +220,42 @@ def expand_label_hierarchy(samples: DataFrame, tree: ClassTree) -> DataFrame:
     )
 
 
+def hierarchy_loss(ensembled: DataFrame, targets: DataFrame, tree: ClassTree) -> DataFrame:
+    """Error of each model per group of sibling classes, without masked groups.
+
+    ``targets`` comes from ``expand_label_hierarchy``: a group counts for a
+    sample only if the label or one of its ancestors belongs to it.  The groups
+    are worked out inside each row, so only sums are shuffled after the join.
+    """
+    score, target = (lambda k: F.get("scores", k)), (lambda k: F.get("target", k))
+
+    def errors(parent: int, members: list[int]) -> Column:
+        differences = [score(F.lit(k)) - target(F.lit(k)) for k in members]
+        best = F.array_max(F.array(*(F.struct(score(F.lit(k)).alias("s"), F.lit(-k).alias("k")) for k in members)))
+        return F.struct(
+            F.lit(parent).alias("parent_id"),
+            target(F.lit(members[0])).isNotNull().alias("counted"),
+            sum((d * d for d in differences), F.lit(0.0)).alias("squared"),
+            sum((F.abs(d) for d in differences), F.lit(0.0)).alias("absolute"),
+            (target(-best["k"]) == 1).cast("int").alias("right"),
+        )
+
+    groups = F.array(*(errors(parent, sorted(members)) for parent, members in sorted(tree.children.items()) if members))
+    return (
+        ensembled.join(targets, "id")
+        .select("model", F.inline(groups))
+        .where("counted")
+        .groupBy("model", "parent_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_items"),
+            F.sum("squared").alias("sse"),
+            F.sum("absolute").alias("l1"),
+            F.avg("squared").alias("mean_sse"),
+            F.avg("right").alias("accuracy"),
+        )
+    )
+
+
 def watchlist_hits(ensembled: DataFrame, samples: DataFrame, class_tree: DataFrame, names, thresh: float = 0.01) -> DataFrame:
     """Samples where a watch-listed class scores above ``thresh``, with the best listed class."""
     listed = F.broadcast(class_tree.filter(F.col("name").isin(*names)).select("class_id"))

@@ -97,10 +97,8 @@ def peak_frames(per_frame: DataFrame, videos: DataFrame, n: int = 10) -> DataFra
 GALLERY_TILE = 80
 
 
-def best_shots(track_log: DataFrame, videos: DataFrame) -> DataFrame:
-    """Each vehicle's largest box (earliest frame, then smallest obj_id on
-    ties) and whether it is among the latest ``width div 80`` vehicles shown
-    in the end-of-video gallery (null when the width is unknown)."""
+def largest_boxes(track_log: DataFrame) -> DataFrame:
+    """Each vehicle's largest box (earliest frame, then smallest obj_id on ties)."""
     rows = confirmed(track_log).withColumn(
         "area",
         (F.col("x_max") - F.col("x_min")).cast("long") * (F.col("y_max") - F.col("y_min")).cast("long"),
@@ -121,9 +119,16 @@ def best_shots(track_log: DataFrame, videos: DataFrame) -> DataFrame:
         ).alias("b"),
         F.min("frame").alias("first_frame"),
     )
-    shots = best.select(
+    return best.select(
         *VEHICLE, "b.frame", "b.obj_id", "b.x_min", "b.y_min", "b.x_max", "b.y_max", "b.area", "first_frame"
-    ).join(videos.select("video_id", "width"), "video_id", "left")
+    )
+
+
+def best_shots(track_log: DataFrame, videos: DataFrame) -> DataFrame:
+    """Each vehicle's largest box (earliest frame, then smallest obj_id on
+    ties) and whether it is among the latest ``width div 80`` vehicles shown
+    in the end-of-video gallery (null when the width is unknown)."""
+    shots = largest_boxes(track_log).join(videos.select("video_id", "width"), "video_id", "left")
     k = F.floor(F.col("width") / GALLERY_TILE).cast("int")
     shown = top_k_per_group(
         shots.filter(F.col("width").isNotNull()).withColumn("_k", k),

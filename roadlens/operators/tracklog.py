@@ -245,6 +245,38 @@ def publish_validated(track_log: DataFrame, report_path: str, publish_path: str)
     return report
 
 
+def mark_faulty_rows(track_log: DataFrame) -> DataFrame:
+    """One row per box of a log, with the ``reason`` why it can't be used, if any.
+
+    Of rows with the same video, frame and ``obj_id`` a sound one stays if there
+    is one.  A row with a null is ``cut``, one with its corners swapped a
+    ``bad_box``.  If a vehicle has several sound boxes in a frame, that with
+    the smallest ``obj_id`` keeps it and the others become unassigned.
+    """
+    cut = F.greatest(*(F.col(c).isNull() for c in ("video_id", *TRACK_COLUMNS)))
+    bad = (F.col("x_min") > F.col("x_max")) | (F.col("y_min") > F.col("y_max"))
+    reason = F.when(cut, "cut").when(bad, "bad_box")
+    box = ["video_id", "frame", "obj_id"]
+    others = [c for c in TRACK_COLUMNS if c not in box]
+    # both steps below work on single frames, so one shuffle serves them
+    marked = (
+        track_log.select("video_id", *TRACK_COLUMNS, reason.alias("reason"))
+        .repartition("video_id", "frame")
+        .groupBy(*box)
+        .agg(F.min(F.struct(F.col("reason").isNotNull().alias("faulty"), "reason", *others)).alias("r"))
+        .select(*box, *(f"r.{c}" for c in others), "r.reason")
+    )
+    sound = F.col("reason").isNull() & (F.col("car_id") > 0)
+    same = Window.partitionBy("video_id", "frame", "car_id")
+    twin = sound & (F.col("obj_id") > F.min(F.when(sound, F.col("obj_id"))).over(same))
+    freed = {"car_id": -1, "isMoving": -1, "dx": 0, "dy": 0}
+    return marked.withColumn("twin", F.coalesce(twin, F.lit(False))).select(
+        "video_id",
+        *(F.when(F.col("twin"), freed[c]).otherwise(F.col(c)).alias(c) if c in freed else c for c in TRACK_COLUMNS),
+        "reason",
+    )
+
+
 def _seconds(frames: Column, fps: Column) -> Column:
     return F.try_divide(frames.cast("double"), fps)
 
@@ -292,12 +324,11 @@ def hourly_traffic_volume(dwell: DataFrame) -> DataFrame:
     )
 
 
-def class_mix_by_video(track_log: DataFrame) -> DataFrame:
-    """Share of each class among a video's confirmed vehicles.
+def vehicle_classes(track_log: DataFrame) -> DataFrame:
+    """The class on most of each vehicle's rows, the smaller class on ties.
 
-    A vehicle's class is the one on most of its rows, the smaller class on
-    ties.  Counting is map-side combined per (vehicle, class); the mode is a
-    max over a struct, so no per-vehicle sort is needed.
+    Counting is map-side combined per (vehicle, class); the mode is a max over
+    a struct, so no per-vehicle sort is needed.
     """
     per_class = (
         confirmed(track_log)
@@ -308,8 +339,13 @@ def class_mix_by_video(track_log: DataFrame) -> DataFrame:
     mode = per_class.groupBy(*VEHICLE).agg(
         F.max(F.struct(F.col("_n"), (-F.col("y_class")).alias("_neg"))).alias("_best")
     )
+    return mode.select("video_id", "car_id", (-F.col("_best._neg")).alias("y_class"))
+
+
+def class_mix_by_video(track_log: DataFrame) -> DataFrame:
+    """Share of each class among a video's confirmed vehicles."""
     counts = (
-        mode.select("video_id", (-F.col("_best._neg")).alias("y_class"))
+        vehicle_classes(track_log)
         .groupBy("video_id", "y_class")
         .agg(F.count(F.lit(1)).alias("n_vehicles"))
     )

@@ -23,15 +23,14 @@ def _blocks() -> Column:
     return F.explode(F.sequence(first, last)).alias("block")
 
 
-def queue_episodes(stops: DataFrame, videos: DataFrame, size: int = QUEUE_SIZE) -> DataFrame:
-    """Longest runs of frames in which ``size`` vehicles or more stand still.
+def _busy_frames(intervals: DataFrame, size: int) -> DataFrame:
+    """Frames where the number of open intervals changes while ``size`` or more are open.
 
-    ``stops`` has ``video_id, car_id, start_frame, end_frame``; those of one
-    vehicle do not overlap.  The number of standing vehicles changes only where
-    a stop starts or has ended, so only these frames are counted.
+    ``episode`` numbers the unbroken stretches of each video, ``n`` is the number
+    of open intervals.  The first frame after a stretch belongs to it as well.
     """
     changes = (
-        stops.select(
+        intervals.select(
             "video_id",
             F.inline(
                 F.array(
@@ -48,7 +47,17 @@ def queue_episodes(stops: DataFrame, videos: DataFrame, size: int = QUEUE_SIZE)
     edges = counted.withColumn("opens", ((F.col("n") >= size) & (before < size)).cast("int")).where(
         (F.col("n") >= size) | (before >= size)
     )
-    numbered = running_aggregate(edges, ["video_id"], "frame", "opens", "episode")
+    return running_aggregate(edges, ["video_id"], "frame", "opens", "episode")
+
+
+def queue_episodes(stops: DataFrame, videos: DataFrame, size: int = QUEUE_SIZE) -> DataFrame:
+    """Longest runs of frames in which ``size`` vehicles or more stand still.
+
+    ``stops`` has ``video_id, car_id, start_frame, end_frame``; those of one
+    vehicle do not overlap.  The number of standing vehicles changes only where
+    a stop starts or has ended, so only these frames are counted.
+    """
+    numbered = _busy_frames(stops, size)
     episodes = numbered.groupBy("video_id", "episode").agg(
         F.min("frame").alias("start_frame"),
         # the first frame with too few vehicles comes after the last one
@@ -124,3 +133,50 @@ def crossing_conflicts(
             F.col("closest.gap").alias("gap_seconds"), F.col("closest.came").alias("frame"),
         )
     )
+
+
+# seconds shown before and after an event
+CLIP_MARGIN = 2
+
+
+def incident_clips(events: DataFrame, log_ranges: DataFrame, videos: DataFrame, margin: float = CLIP_MARGIN) -> DataFrame:
+    """Short clips around events, merged where they overlap or follow each other.
+
+    ``events`` has ``video_id, kind, start_frame, end_frame``; ``log_ranges`` the
+    ``first_frame`` and ``last_frame`` that a clip of a video may show.  Events of
+    videos without a frame rate have no clip.
+    """
+    pad = (F.col("fps") * margin).cast("int")
+    shown = (
+        events.join(videos.where("fps > 0").select("video_id", "fps"), "video_id")
+        .join(log_ranges, "video_id")
+        .select(
+            "video_id",
+            "kind",
+            "fps",
+            F.greatest(F.col("start_frame") - pad, "first_frame").alias("start_frame"),
+            F.least(F.col("end_frame") + pad, "last_frame").alias("end_frame"),
+        )
+    )
+    # the number of open events changes where an event starts, so each finds its clip by that frame
+    clip_of = _busy_frames(shown, 1).select("video_id", F.col("frame").alias("start_frame"), "episode")
+    return (
+        shown.join(clip_of, ["video_id", "start_frame"])
+        .groupBy("video_id", "episode")
+        .agg(
+            F.min("start_frame").alias("start_frame"),
+            F.max("end_frame").alias("end_frame"),
+            F.first("fps").alias("fps"),
+            F.array_sort(F.collect_set("kind")).alias("kinds"),
+            F.count(F.lit(1)).alias("n_events"),
+        )
+        .select(
+            "video_id",
+            "start_frame",
+            "end_frame",
+            (F.col("start_frame") / F.col("fps")).alias("start_seconds"),
+            (F.col("end_frame") / F.col("fps")).alias("end_seconds"),
+            "kinds",
+            "n_events",
+        )
+    )

@@ -65,6 +65,14 @@ def expand_label_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return EV.expand_label_hierarchy(load(spark, root, "samples"), tree)
 
 
+def hierarchy_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Where in the class tree each classifier errs."""
+    tree = EV.ClassTree(load(spark, root, "class_tree"))
+    return EV.hierarchy_loss(
+        _ensembled(spark, root), EV.expand_label_hierarchy(load(spark, root, "samples"), tree), tree
+    )
+
+
 def watchlist_hits(spark: SparkSession, root: str) -> DataFrame:
     scores = _ensembled(spark, root).filter(F.col("model") == ALERT_MODEL)
     return EV.watchlist_hits(scores, load(spark, root, "samples"), load(spark, root, "class_tree"), WATCH_LIST)
@@ -102,6 +110,11 @@ def assign_grid_targets(spark: SparkSession, root: str) -> DataFrame:
     return DS.assign_grid_targets(load(spark, root, "annotated_boxes"))
 
 
+def anchor_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Annotated boxes as training targets of the anchor-grid detector."""
+    return DS.anchor_targets(load(spark, root, "annotated_boxes"), load(spark, root, "detector_weights"))
+
+
 def normalize_features(spark: SparkSession, root: str) -> DataFrame:
     return DS.normalize_features(load(spark, root, "samples"))
 
@@ -259,6 +272,17 @@ v AS (SELECT g.id, g.class_id,
 SELECT id, list(v ORDER BY class_id) AS target FROM v GROUP BY id
 """
 
+HIERARCHY_LOSS_SQL = f"""
+WITH {_ENSEMBLE}, t AS ({EXPAND_LABEL_HIERARCHY_SQL}),
+u AS (SELECT e.id, model, c.class_id, c.parent_id, scores[c.class_id + 1] AS score, target[c.class_id + 1] AS target
+      FROM e JOIN t USING (id) CROSS JOIN class_tree c),
+g AS (SELECT model, parent_id, id, sum((score - target) ** 2) AS s, sum(abs(score - target)) AS a,
+             arg_min(target, (-score, class_id)) AS hit
+      FROM u WHERE target IS NOT NULL GROUP BY ALL)
+SELECT model, parent_id, count(*) AS n_items, sum(s) AS sse, sum(a) AS l1, sum(s) / count(*) AS mean_sse, avg(hit) AS accuracy
+FROM g GROUP BY ALL
+"""
+
 WATCHLIST_HITS_SQL = f"""
 WITH {_ENSEMBLE},
 u AS (SELECT id, CAST(generate_subscripts(scores, 1) - 1 AS INTEGER) AS class_id, unnest(scores) AS score
@@ -300,6 +324,17 @@ SELECT DISTINCT ON (video_id, frame, row, col) video_id, frame, row, col, class_
 FROM b ORDER BY video_id, frame, row, col, class_id, x_off, y_off, w, h
 """
 
+ANCHOR_TARGETS_SQL = """
+WITH b AS (SELECT row_number() OVER () AS n, *, 13 * cx AS x, 13 * cy AS y, 13 * w AS bw, 13 * h AS bh FROM annotated_boxes
+           WHERE w >= 0.001 AND h >= 0.001 AND cx >= 0 AND cx < 1 AND cy >= 0 AND cy < 1),
+a AS (SELECT DISTINCT anchor, anchor_w, anchor_h FROM detector_weights),
+f AS (SELECT *, least(bw, anchor_w) * least(bh, anchor_h) AS common FROM b CROSS JOIN a)
+SELECT DISTINCT ON (n) video_id, frame, class_id, floor(y)::INT AS row, floor(x)::INT AS col, anchor,
+       common / (bw * bh + anchor_w * anchor_h - common) AS iou, x - floor(x) AS x_off, y - floor(y) AS y_off,
+       ln(bw / anchor_w) AS log_w, ln(bh / anchor_h) AS log_h
+FROM f ORDER BY n, iou DESC, anchor
+"""
+
 NORMALIZE_FEATURES_SQL = """
 WITH u AS (SELECT id, unnest(features) AS v, generate_subscripts(features, 1) AS j FROM samples),
 st AS (SELECT j, avg(CAST(v AS DOUBLE)) FILTER (WHERE NOT isnan(v)) AS m,

@@ -19,14 +19,7 @@ from roadlens.plans import track_queries as TQ
 from roadlens.session import work_dir
 from roadlens.sources import label_shards as LS
 from roadlens.sources import text_formats as TF
-from roadlens.sources.tables import load
-
-
-def _stored(df: DataFrame, path: str, *order: str) -> DataFrame:
-    """``df`` written with one folder for each video, sorted by ``order``, and read back."""
-    rows = df.repartition("video_id").sortWithinPartitions("video_id", *order)
-    rows.write.mode("overwrite").partitionBy("video_id").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+from roadlens.sources.tables import load, store_by_video
 
 
 def _table(df: DataFrame, path: str) -> DataFrame:
@@ -37,10 +30,10 @@ def _table(df: DataFrame, path: str) -> DataFrame:
 def candidates_to_detections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Detection log of the network's candidates, with the index of all frames looked at."""
     out = out or work_dir(spark, "detection-log")
-    log = _stored(DQ.candidates_to_detections(spark, root), f"{out}/detections", "frame", "pos")
+    log = store_by_video(DQ.candidates_to_detections(spark, root), f"{out}/detections", "frame", "pos")
     known = load(spark, root, "videos").where("width is not null and height is not null")
     frames = load(spark, root, "candidates").join(known.select("video_id"), "video_id", "left_semi")
-    _stored(D.frame_index_of(log, frames), f"{out}/frame_index", "frame")
+    store_by_video(D.frame_index_of(log, frames), f"{out}/frame_index", "frame")
     return log
 
 
@@ -82,8 +75,8 @@ def merge_label_shards(spark: SparkSession, root: str, out: str | None = None) -
     """
     out = out or work_dir(spark, "merged-shards")
     lines = load(spark, root, "label_shards")
-    merged = _stored(LS.merge_label_shards(lines), f"{out}/detections", "frame", "pos")
-    _stored(LS.merged_frame_index(lines), f"{out}/frame_index", "frame")
+    merged = store_by_video(LS.merge_label_shards(lines), f"{out}/detections", "frame", "pos")
+    store_by_video(LS.merged_frame_index(lines), f"{out}/frame_index", "frame")
     LS.label_shard_violations(lines).write.mode("overwrite").parquet(f"{out}/violations")
     return merged
 

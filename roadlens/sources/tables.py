@@ -31,6 +31,13 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def store_by_video(df: DataFrame, path: str, *order: str) -> DataFrame:
+    """``df`` written with one folder for each video, sorted by ``order``, and read back."""
+    rows = df.repartition("video_id").sortWithinPartitions("video_id", *order)
+    rows.write.mode("overwrite").partitionBy("video_id").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def register_all(spark: SparkSession, root: str, names=TABLES) -> None:
     """Expose the stored tables as temporary views under their own names."""
     for name in names:

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = (
     "videos", "track_log", "detections", "frame_index", "label_shards", "candidates",
-    "annotated_boxes", "samples", "sample_scores", "class_tree",
+    "annotated_boxes", "samples", "sample_scores", "class_tree", "detector_weights",
 )
 
 
