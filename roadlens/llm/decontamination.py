@@ -4,8 +4,9 @@ Every task indexes its own documents: for each word that occurs in the
 benchmark, the sorted list of places where it stands.  A passage is looked up
 from its rarest words, one more than may be missing: their lists, moved back by
 the words' offsets in the passage, hold every place where enough of it stands.
-Places with all words are exact matches; where up to a quarter of the words are
-others, whichever they are, the match is a near one.
+Places with all words are exact matches.  The match is a near one where up to a
+quarter of the words are others, whichever they are, or where that many words
+were put in or left out at one point of the passage.
 """
 
 from __future__ import annotations
@@ -54,8 +55,40 @@ class Passages:
         self.owners = [sorted(items) for items in owners.values()]
         self.windows = [np.array(codes) for codes in owners]
 
+    @staticmethod
+    def _shifted(codes, docs, window, at, offset) -> np.ndarray:
+        """The places ``at`` that are in a passage with words put in or left out at one point.
+
+        ``offset`` says which word of the passage stands at each place.  The words
+        before the point of change keep their distance from the first one, those
+        after it from the last one.
+        """
+        size = len(window)
+
+        def runs(moved):
+            """Numbers of words in place from the first one on, and back from the last one."""
+            words = (at - offset + moved)[:, None] + np.arange(size)
+            inside = np.clip(words, 0, len(codes) - 1)
+            same = (codes[inside] == window) & (docs[inside] == docs[at][:, None]) & (inside == words)
+            return same.cumprod(axis=1).sum(axis=1), same[:, ::-1].cumprod(axis=1).sum(axis=1)
+
+        # the known word's own part must be there up to the passage's end
+        ends = codes[np.maximum(at - offset, 0)] == window[0]
+        ends |= codes[np.minimum(at - offset + size - 1, len(codes) - 1)] == window[-1]
+        at, offset = at[ends], offset[ends]
+        before, after = runs(0)
+        whole = (before > offset) | (after >= size - offset)
+        at, offset, before, after = at[whole], offset[whole], before[whole], after[whole]
+        found = np.zeros(len(at), bool)
+        for moved in range(1, size // 4 + 1) if len(at) else ():
+            (before_left, after_left), (before_right, after_right) = runs(-moved), runs(moved)
+            found |= (before + after_right >= size) | (before_left + after >= size)
+            found |= (before + after_left >= size - moved) | (before_right + after >= size - moved)
+        return at[found]
+
     def search(self, codes: np.ndarray, docs: np.ndarray):
-        """Exact and near places, both as (window, first words).
+        """Exact and near places, both as (window, words): an exact match's first words,
+        any word of a near one.
 
         ``codes`` are the words of all documents in a row (-1: not in the
         benchmark), ``docs`` the document of each word.
@@ -65,6 +98,8 @@ class Passages:
         places = places[order]
         ends = np.cumsum(np.bincount(codes[places], minlength=len(self.vocabulary)))
         sizes = np.diff(ends, prepend=0)
+        following = codes[np.minimum(places + 1, len(codes) - 1)]
+        preceding = codes[np.maximum(places - 1, 0)]
         exact, near = [], []
         for number, window in enumerate(self.windows):
             spare = len(window) // 4
@@ -72,10 +107,18 @@ class Passages:
             rarest = np.argsort(sizes[window], kind="stable")[: spare + 1]
             if not sizes[window[rarest[-1]]]:
                 continue
-            starts = np.concatenate([
-                places[ends[word] - sizes[word] : ends[word]] - offset
-                for word, offset in zip(window[rarest], rarest)
-            ])
+            lists = [places[ends[word] - sizes[word] : ends[word]] for word in window[rarest]]
+            starts = np.concatenate([own - offset for own, offset in zip(lists, rarest)])
+            if spare:
+                # a word next to the point of change still has its neighbour on the other side
+                beside = []
+                for word, offset in zip(window[rarest], rarest):
+                    own = slice(ends[word] - sizes[word], ends[word])
+                    same = following[own] == window[offset + 1] if offset + 1 < len(window) else False
+                    beside.append(np.flatnonzero(same | (preceding[own] == window[offset - 1]) if offset else same))
+                at = np.concatenate([own[kept] for own, kept in zip(lists, beside)])
+                offset = np.repeat(rarest, [len(kept) for kept in beside])
+                near.append((number, self._shifted(codes, docs, window, at, offset)))
             starts = starts[(starts >= 0) & (starts + len(window) <= len(codes))]
             starts = starts[docs[starts] == docs[starts + len(window) - 1]]
             missing = np.zeros(len(starts), np.int64)
@@ -110,8 +153,10 @@ def find_passages(
     but not none, is one passage.  Returns doc_id, n_words, n_hit (words inside
     any exact passage), items (sorted ids of items with an exact passage),
     spans ([first word, number of words] of each hit stretch) and near_items
-    (items of which three quarters of a passage's words or more keep their places).  Null texts
-    have no words, null items no passages; equal ids of items count as one.
+    (items with a passage of which up to a quarter of the words are others, or that
+    many words were put in or left out at one point).  Null texts have no words,
+    null items no passages; equal ids of items count as one.  An empty table of
+    documents gives an empty one, an empty benchmark no hits.
 
     The benchmark is a query set: it is read in blocks of about
     ``block_chars`` characters, each sent to all tasks, so a large benchmark

@@ -35,6 +35,17 @@ WINDOW = 10
 GRAM = 5
 STRETCH = 1 << 14
 SENTENCE = re.compile(rb"[^.!?\n]+")
+# three letters or more that all stand apart, by the same one or two characters that are no letters
+SPACED = re.compile(rb"(?<![A-Za-z\x80-\xff])[A-Za-z]([^A-Za-z0-9\x80-\xff\n]{1,2})[A-Za-z](?:\1[A-Za-z])+(?![A-Za-z\x80-\xff])")
+NO_LETTER = re.compile(rb"[^A-Za-z]+")
+
+
+def close_up(text: bytes) -> bytes:
+    """The text with words whose letters all stand apart ("i d i o t") written together.
+
+    Blanks follow such a word, so all other characters keep their places.
+    """
+    return SPACED.sub(lambda found: NO_LETTER.sub(b"", found[0]).ljust(len(found[0])), text)
 
 
 def _subsequences(letters: np.ndarray):
@@ -166,6 +177,7 @@ def fit_toxicity(
     if not 0 < base < 1:
         base = min(max(base, 0.01), 0.99)
         return ToxicityModel(np.zeros(1 << 20, np.float32), 0.0, float(np.log(base / (1 - base))))
+    texts = [close_up(text) for text in texts]
     marks = choose_landmarks(texts, toxic, landmarks)
     codes = [code.ravel() for _, code in _subsequences(np.pad(marks, ((0, 0), (0, SPAN))))]
     used = np.unique(np.concatenate(codes))
@@ -233,7 +245,7 @@ def score_toxicity(
     and worst_at the byte where the most telling window begins.  Null texts
     count as empty; empty texts are scored like texts without any insult.  Where
     ids are missing or repeated, ``key_col`` names a column to return as doc_id;
-    labels are still found by ``id_col``.
+    labels are still found by ``id_col``.  An empty table gives an empty table.
     """
     source = id_and_text(docs, id_col, text_col)
     sample = labelled_sample(source, labels, label_col, per_label).toPandas()
@@ -248,7 +260,7 @@ def score_toxicity(
 
     def score(batches):
         for batch in batches:
-            best, first = _worst_in(as_bytes(batch.column(1)), model.weights)
+            best, first = _worst_in([close_up(text) for text in as_bytes(batch.column(1))], model.weights)
             scores = model.score(best)
             yield pa.RecordBatch.from_arrays(
                 [

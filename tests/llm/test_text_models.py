@@ -56,6 +56,18 @@ def test_inserted_characters_stay_close(rated):
     assert model.score(np.array([gapped]))[0] > 0.3
 
 
+def test_letters_that_stand_apart(rated):
+    docs, labels = rated
+    # made-up insults, spelled in ways that a word list would miss
+    hidden = ["ka lo z w i c k e l mi", "Z-W-I-C-K-E-L ren", "tas g. r. u. m. b. l. a. x po"]
+    harmless = ["ka lo m i l o r e n mi", "a b c", "vitamin b 6 k a", ""]
+    spark = docs.sparkSession
+    more = spark.createDataFrame([(10_000 + i, t) for i, t in enumerate(hidden + harmless)], docs.schema)
+    rows = toxicity.score_toxicity(docs.unionAll(more), labels).where("doc_id >= 10000").orderBy("doc_id").collect()
+    assert [r.predicted for r in rows] == [1] * len(hidden) + [0] * len(harmless)
+    assert toxicity.close_up(b"so i d i o t, a b") == b"so idiot    , a b"
+
+
 def test_grades_on_held_out_documents(rated):
     docs, labels = rated
     rows = (

@@ -140,6 +140,25 @@ def test_near_passages_do_not_depend_on_other_documents(spark):
         assert found == {doc_id: ["item"] if doc_id < 40 else [] for doc_id, _ in own}
 
 
+def test_passages_with_words_put_in_or_left_out(spark):
+    """Up to three words may come in or go at one point of a passage of 13 (made up)."""
+    words = [f"q{i}" for i in range(13)]
+    benchmark = spark.createDataFrame([("item", " ".join(words))], "item_id string, text string")
+    changed, want = [], {}
+    for number in range(1, 6):
+        for point in range(4, 10):
+            longer = words[:point] + ["other"] * number + words[point:]
+            shorter = words[:point] + words[point + number :]
+            for own in (longer, shorter):
+                want[len(changed)] = ["item"] if number < 4 else []
+                changed.append((len(changed), " ".join(["q3", *own, "q2 end"])))
+    want[1000] = []
+    changed.append((1000, " ".join(words[:6])))
+    docs = spark.createDataFrame(changed, "doc_id long, text string")
+    rows = decontamination.find_passages(docs, benchmark).collect()
+    assert {r.doc_id: r.near_items for r in rows} == want and not any(r.n_hit for r in rows)
+
+
 LICENSED = [
     (1, "Apache license and GNU General\nPublic License; cc-by, CC BY. mit license mit license"),
     (2, "gnu general license"), (3, None), (4, "cc  by"), (5, "x " * 62 + "the apache license " * 40),
