@@ -41,6 +41,22 @@ class WordHashes(dict):
         return value
 
 
+class ClassKeys:
+    """64-bit keys of n-gram sets, by which equal sets find each other.
+
+    A key is the first half of the set's 128-bit digest.  ``shared`` lists the
+    first halves that different sets have; these sets go by their other half.
+    """
+
+    def __init__(self, shared: list[int]):
+        self.shared = {key & 0xFFFFFFFFFFFFFFFF for key in shared}
+
+    def __call__(self, own: np.ndarray) -> int:
+        digest = xxhash.xxh3_128_intdigest(own.tobytes())
+        first = digest & 0xFFFFFFFFFFFFFFFF
+        return digest >> 64 if first in self.shared else first
+
+
 def ngram_set(text: bytes, n: int, hashes: WordHashes) -> np.ndarray:
     """Sorted hashes of the distinct runs of n words; a shorter text is one run.
 
@@ -105,7 +121,23 @@ def _sets(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(digest, schema)
 
 
-def _prefixes(docs: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
+def _classes(sets: DataFrame) -> DataFrame:
+    """One row per distinct set that is not empty; ``mixed`` if its key stands for several."""
+    return sets.where("size > 0").groupBy("class").agg(
+        F.min(F.struct("doc_id", "version")).alias("speaker"),
+        F.min("doc_id").alias("first_id"),
+        (F.min("check") != F.max("check")).alias("mixed"),
+        F.first("size").alias("size"),
+        *(F.first(b).alias(b) for b in BITS),
+    )
+
+
+def _shared_keys(classes: DataFrame) -> list[int]:
+    """Keys of several different sets: none as a rule, some 270 among 10^11 sets."""
+    return [row["class"] for row in classes.where("mixed").select("class").collect()]
+
+
+def _prefixes(docs: DataFrame, n: int, percent: int, common: np.ndarray, key_of: ClassKeys) -> DataFrame:
     """(ngram, place, class, size) of the rarest n-grams of every set.
 
     ``place`` is the n-gram's place in the set ordered from rare to common.
@@ -120,7 +152,7 @@ def _prefixes(docs: DataFrame, n: int, percent: int, common: np.ndarray) -> Data
             done, parts = set(), []
             for text in as_bytes(batch.column(1)):
                 own = ngram_set(text, n, hashes)
-                key = xxhash.xxh3_128_intdigest(own.tobytes()) & 0xFFFFFFFFFFFFFFFF
+                key = key_of(own)
                 if not len(own) or key in done:
                     continue
                 done.add(key)
@@ -175,7 +207,7 @@ def _shared_prefixes(prefixes: DataFrame) -> DataFrame:
     )
 
 
-def _whole_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+def _whole_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int, key_of: ClassKeys) -> DataFrame:
     """(class, ngrams) of at least the classes in ``pairs``.
 
     One document speaks for its class.  A table of fixed size tells the tasks
@@ -196,7 +228,7 @@ def _whole_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int) -
             chosen = speaks.value[batch.column(1).to_numpy() & (BUCKETS - 1)]
             texts = as_bytes(batch.column(0).filter(pa.array(chosen)))
             sets = [ngram_set(text, n, hashes) for text in texts]
-            keys = [xxhash.xxh3_128_intdigest(own.tobytes()) & 0xFFFFFFFFFFFFFFFF for own in sets]
+            keys = [key_of(own) for own in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.array(keys, np.uint64).view(np.int64)),
@@ -270,6 +302,13 @@ def near_duplicate_groups(
     """
     source = id_and_text(docs, id_col, text_col).withColumn("version", F.hash("text"))
     sets = materialize(_sets(source, n), "sets")
+    classes = materialize(_classes(sets), "classes")
+    shared_keys = _shared_keys(classes)
+    if shared_keys:
+        own_key = F.when(F.col("class").isin(shared_keys), F.col("check")).otherwise(F.col("class"))
+        sets = sets.withColumn("class", own_key)
+        classes = materialize(_classes(sets), "classes")
+    key_of = ClassKeys(shared_keys)
 
     def buckets(batch: pa.RecordBatch) -> np.ndarray:
         hashes = WordHashes()
@@ -277,22 +316,12 @@ def near_duplicate_groups(
         return np.concatenate([*own, np.zeros(0, np.uint64)]).astype(np.int64) & (BUCKETS - 1)
 
     common = count_buckets(source, buckets, BUCKETS)
-    shared = materialize(_shared_prefixes(_prefixes(source, n, percent, common)), "prefixes")
-    classes = materialize(
-        sets.where("size > 0").groupBy("class").agg(
-            F.min(F.struct("doc_id", "version")).alias("speaker"),
-            F.min("doc_id").alias("first_id"),
-            (F.min("check") != F.max("check")).alias("mixed"),
-            F.first("size").alias("size"),
-            *(F.first(b).alias(b) for b in BITS),
-        ),
-        "classes",
-    )
+    shared = materialize(_shared_prefixes(_prefixes(source, n, percent, common, key_of)), "prefixes")
 
     pair = [F.least("class", "hub").alias("x"), F.greatest("class", "hub").alias("y")]
     with_hub = shared.where(_in_place("size", "place", "hub_size", "hub_place", percent))
     near_hub = materialize(_close(with_hub.select(*pair).distinct(), classes, percent), "pairs")
-    by_hub = materialize(_linked(near_hub, _whole_sets(source, classes, near_hub, n), percent), "links")
+    by_hub = materialize(_linked(near_hub, _whole_sets(source, classes, near_hub, n, key_of), percent), "links")
 
     # the hubs have joined most copies; only members outside their hub's group meet the rest
     so_far = connected_components(by_hub)
@@ -327,11 +356,11 @@ def near_duplicate_groups(
         ).distinct(),
         "pairs",
     )
-    among_rest = _linked(rest, _whole_sets(source, classes, rest, n), percent)
+    among_rest = _linked(rest, _whole_sets(source, classes, rest, n, key_of), percent)
     groups = connected_components(by_hub.union(among_rest))
 
     first_id = F.when(~F.col("mixed"), F.col("first_id")).otherwise(
-        F.raise_error(F.lit("two different sets share a 64-bit digest")).cast(sets.schema["doc_id"].dataType)
+        F.raise_error(F.lit("two different sets share both halves of their digests")).cast(sets.schema["doc_id"].dataType)
     )
     grouped = classes.join(groups, F.col("class") == F.col("node"), "left").select(
         "class", F.coalesce("component", "class").alias("component"), first_id.alias("first_id")

@@ -72,6 +72,13 @@ def test_near_duplicate_groups(docs):
     assert Counter(map(tuple, ngram_join.near_duplicate_groups(docs).collect())) == want
 
 
+def test_sets_whose_keys_collide_go_by_their_other_half(docs, monkeypatch):
+    """Treats every third key as one that several sets have."""
+    monkeypatch.setattr(ngram_join, "_shared_keys", lambda classes: [r["class"] for r in classes.collect()][::3])
+    want = brute_groups([(r.doc_id, r.text) for r in docs.collect()])
+    assert Counter(map(tuple, ngram_join.near_duplicate_groups(docs).collect())) == want
+
+
 def test_near_duplicates_in_a_large_group(spark):
     """A hub with many edited copies, chains at the threshold and unrelated texts (made up)."""
     rng = np.random.RandomState(5)
