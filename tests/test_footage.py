@@ -169,3 +169,9 @@ def test_detector_finds_stored_vehicles(spark, tmp_path):
     near = ((pairs.x_min + pairs.x_max) / 10 - (pairs.x_min_own + pairs.x_max_own) / 2).abs() < 10
     near &= ((pairs.y_min + pairs.y_max) / 10 - (pairs.y_min_own + pairs.y_max_own) / 2).abs() < 10
     assert pairs[near]["index"].nunique() > 0.8 * len(truth) > 50
+
+
+def test_smoothing_reads_stored_outputs(spark):
+    """The detector runs once, not for every use of its outputs."""
+    files = Q.smooth_predictions(spark, data_root("sf0.001")).inputFiles()
+    assert files and all("raw-outputs" in name for name in files)
