@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.functions.batches import few_at_a_time
 from roadlens.operators.decoding import decode_region_grid
 from roadlens.operators.detection import NET_SIZE, detection_log, finalize_detections, suppressed_detections
 from roadlens.operators.frames import network_input
@@ -60,7 +61,7 @@ def raw_outputs(frames: DataFrame, detector: CellDetector, size: int = NET_SIZE)
                 grid_w=side, grid_h=side, n_anchors=anchors, n_classes=classes, values=values
             )
 
-    return frames.select("video_id", "frame", "width", "height", "data").mapInPandas(run, GRID_SCHEMA)
+    return frames.select("video_id", "frame", "width", "height", "data").mapInPandas(few_at_a_time(run), GRID_SCHEMA)
 
 
 def label_frames(frames: DataFrame, detector: CellDetector) -> DataFrame:
