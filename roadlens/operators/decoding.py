@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.functions.batches import BANDS, few_at_a_time
 from roadlens.functions.running import previous_in_order
 
 # anchor box sizes (width, height in grid cells) of a public 80-class anchor-grid detector
@@ -66,7 +67,7 @@ def decode_region_grid(raw: DataFrame, anchors=REGION_ANCHORS, thresh: float = D
                 out.extend(zip([v] * len(k), [int(f)] * len(k), k.tolist(), cx, cy, w, h, list(sc)))
             yield pd.DataFrame(out, columns=["video_id", "frame", "cand_id", "cx", "cy", "w", "h", "scores"])
 
-    return raw.mapInPandas(run, CANDIDATE_SCHEMA)
+    return raw.mapInPandas(few_at_a_time(run, BANDS), CANDIDATE_SCHEMA)
 
 
 def decode_cell_grid(raw: DataFrame, squared: bool = False, thresh: float = DECODE_THRESHOLD) -> DataFrame:
