@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.functions.batches import few_at_a_time
+
 # least distance searched around the predicted box, in pixels of the video, and in steps of the vehicle
 SEARCH_PIXELS = 48
 SEARCH_STEPS = 1.5
@@ -101,4 +103,4 @@ def recover_lost_vehicles(velocity: DataFrame, frames: DataFrame, videos: DataFr
                         out.append((row.video_id, car["car_id"], row.frame, x0 + x, y0 + y, difference, found))
             yield pd.DataFrame(out, columns=["video_id", "car_id", "frame", "x", "y", "difference", "found"])
 
-    return pairs.mapInPandas(look, RESULT_SCHEMA)
+    return pairs.mapInPandas(few_at_a_time(look), RESULT_SCHEMA)
