@@ -27,7 +27,8 @@ TRACK_LOG_SCHEMA = T.StructType(
 
 
 def _field(c: str, width: int) -> Column:
-    return F.when(F.col(c).isNull(), F.lit(" " * width)).otherwise(F.format_string(f"%{width}d", F.col(c)))
+    text = F.col(c).cast("string")
+    return F.coalesce(F.lpad(text, F.greatest(F.length(text), F.lit(width)), F.lit(" ")), F.lit(" " * width))
 
 
 def track_log_lines(track_log: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def write_track_logs(track_log: DataFrame, path: str) -> None:
 
 def _folder_of(file_path: Column) -> Column:
     """The folder name holding a file, unescaped (``key=value`` folders give value)."""
-    folder = F.url_decode(F.regexp_replace(F.regexp_extract(file_path, r"([^/]+)/[^/]+$", 1), r"\+", "%2B"))
+    name = F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
+    folder = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     value = F.regexp_replace(F.regexp_extract(folder, r"^[^=]+=(.*)$", 1), r"\+", "%2B")
     return F.when(folder.contains("="), F.url_decode(value)).otherwise(folder)
 

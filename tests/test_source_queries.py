@@ -32,6 +32,14 @@ def test_track_log_text_round_trip(spark, root):
     assert track_log.exceptAll(back).count() == 0
 
 
+def test_folder_is_found_without_a_search_in_the_path(spark, tmp_path):
+    """A pattern tried from every character of a long file path costs more than the line itself."""
+    spark.createDataFrame([("cam+1 %=a", "1, 2")], "video_id string, line string").write.partitionBy("video_id").text(f"{tmp_path}/log")
+    log = TF.read_track_logs(spark, f"{tmp_path}/log")
+    assert [(r.video_id, r.frame, r.obj_id) for r in log.collect()] == [("cam+1 %=a", 1, 2)]
+    assert "[^/]+" not in log._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_export_line_format(spark):
     row = Row(video_id="v", frame=9, obj_id=1, isMoving=1, car_id=1, y_class=2, confidence=90,
               x_min=180, y_min=300, x_max=280, y_max=380, dx=30, dy=None)
