@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.running import running_aggregate
+from roadlens.session import materialize
 
 SHARD = ["video_id", "worker"]
-_INT = r"^[+-]?[0-9]+$"
+_INT = "[+-]?[0-9]+"
+_HEADER = f"^{_INT} +{_INT}$"
+_BOX = f"^{_INT}( +{_INT}){{5}}$"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -27,17 +30,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Adds ``kind`` ('header' for exactly two integers, 'box' for exactly six,
     'other' otherwise) and the parsed fields.
     """
-    fields = F.split(F.trim(F.regexp_replace("line", "\t", " ")), " +")
-    parts = F.filter(fields, lambda s: s != "")
-    all_int = F.forall(parts, lambda s: s.rlike(_INT))
-    n = F.size(parts)
-    kind = (
-        F.when(all_int & (n == 2), "header").when(all_int & (n == 6), "box").otherwise("other")
-    )
+    text = F.col("_text")
+    kind = F.when(text.rlike(_HEADER), "header").when(text.rlike(_BOX), "box").otherwise("other")
+
     def as_int(i):
-        return F.get(parts, i).try_cast("int")
+        return F.get("_parts", i).try_cast("int")
 
-    return lines.select(
+    # columns of their own, so that a line is cut up once and not for every field
+    cut = lines.withColumn("_text", F.trim(F.translate("line", "\t", " "))).withColumn("_parts", F.split("_text", " +"))
+    return cut.select(
         "video_id",
         "worker",
         "line_no",
@@ -60,14 +61,16 @@ def blocks(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     marked = parsed.withColumn("_h", F.when(F.col("kind") == "header", F.col("line_no")))
     located = running_aggregate(marked, SHARD, "line_no", "_h", "block", "max", block_bits=14).drop("_h")
-    located = located.filter(F.col("block").isNotNull())
+    # blocks are described from the lines and joined to them again, so lines are parsed and placed once and stored
+    placed = materialize(located, "shard-lines")
+    located = placed.filter(F.col("block").isNotNull())
     per_block = located.groupBy("video_id", "worker", "block").agg(
         F.max(F.when(F.col("line_no") == F.col("block"), F.col("f0"))).alias("frame"),
         F.max(F.when(F.col("line_no") == F.col("block"), F.col("f1"))).alias("count"),
         (F.count(F.lit(1)) - 1).alias("_follow"),
         F.count_if((F.col("line_no") != F.col("block")) & (F.col("kind") == "box")).alias("_boxes"),
     )
-    workers = parsed.groupBy("video_id").agg((F.max("worker") + 1).alias("n_workers"))
+    workers = placed.groupBy("video_id").agg((F.max("worker") + 1).alias("n_workers"))
     described = per_block.join(workers, "video_id").select(
         "video_id",
         "worker",
@@ -90,7 +93,11 @@ def kept_blocks(described: DataFrame) -> DataFrame:
 
 def merge_label_shards(lines: DataFrame) -> DataFrame:
     """Typed detections of all kept blocks, ``pos`` counting from 0 in the block."""
-    located, described = blocks(parse_lines(lines))
+    return merged_boxes(*blocks(parse_lines(lines)))
+
+
+def merged_boxes(located: DataFrame, described: DataFrame) -> DataFrame:
+    """The box lines of kept blocks as detections."""
     keep = kept_blocks(described).select("video_id", "worker", "block", "frame")
     boxes = located.filter(F.col("line_no") != F.col("block")).join(keep, ["video_id", "worker", "block"])
     pos = F.row_number().over(Window.partitionBy("video_id", "worker", "block").orderBy("line_no")) - 1
@@ -108,8 +115,12 @@ def merge_label_shards(lines: DataFrame) -> DataFrame:
 
 
 def merged_frame_index(lines: DataFrame) -> DataFrame:
+    """Frame index of all kept blocks."""
+    return declared_frames(blocks(parse_lines(lines))[1])
+
+
+def declared_frames(described: DataFrame) -> DataFrame:
     """Frame index of kept blocks: declared box count per frame, empty frames included."""
-    _, described = blocks(parse_lines(lines))
     return kept_blocks(described).select("video_id", "frame", F.col("count").alias("n_objects"))
 
 

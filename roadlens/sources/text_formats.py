@@ -11,11 +11,12 @@ file location where the format keeps it there.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.operators.tracklog import TRACK_COLUMNS
+from roadlens.session import materialize
 
 # printed width of each track log field, in column order
 TRACK_FIELD_WIDTHS = (5, 5, 5, 5, 2, 2, 4, 4, 4, 4, 4, 4)
@@ -230,22 +231,45 @@ def write_detection_logs(detections: DataFrame, frame_index: DataFrame, path: st
     )
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``video_id, line_no, line`` of the text files under ``path``, numbered from 1 in each file.
+
+    Spark reads a large file in several parts, each in order.  A line's number is
+    its place in its part after all lines of the file's earlier parts.  The lines
+    are stored with their places first, since another read may cut files otherwise.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
+    part = ["file", "start"]
+    placed = materialize(
+        raw.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        ),
+        "log-lines",
+    )
+    parts = placed.groupBy(*part).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    offsets = parts.select(*part, _folder_of(F.col("file")).alias("video_id"), (before - F.col("first") + 1).alias("offset"))
+    # one row per part of a file: bounded by the number of read tasks and files
+    return placed.join(F.broadcast(offsets), part).select(
+        "video_id", (F.col("place") + F.col("offset")).cast("int").alias("line_no"), "line"
+    )
+
+
 def read_detection_logs(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Detection log files (one per video folder) as (detections, frame_index).
 
-    A box line's frame is on an earlier header line, so a file cannot be
-    split; each file is read whole and numbered by line, then parsed as one
-    labeller shard (complete blocks only).
+    A box line's frame is on an earlier header line, so lines are numbered
+    within their file, then parsed as one labeller shard (complete blocks only).
     """
     from roadlens.sources import label_shards as LS
 
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    lines = files.select(
-        _folder_of(F.col("_metadata.file_path")).alias("video_id"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("_i", "line"),
-    ).select("video_id", F.lit(0).alias("worker"), (F.col("_i") + 1).cast("int").alias("line_no"), "line")
-    lines = lines.filter(F.trim(F.col("line")) != "")
-    return LS.merge_label_shards(lines), LS.merged_frame_index(lines)
+    lines = numbered_lines(spark, path).filter(F.trim(F.col("line")) != "").withColumn("worker", F.lit(0))
+    located, described = LS.blocks(LS.parse_lines(lines))
+    return LS.merged_boxes(located, described), LS.declared_frames(described)
 
 
 def write_vector_records(vectors: DataFrame, path: str, width: int) -> None:

@@ -32,6 +32,27 @@ def test_track_log_text_round_trip(spark, root):
     assert track_log.exceptAll(back).count() == 0
 
 
+def test_log_is_read_in_parts(spark, tmp_path):
+    """A log larger than what one task reads; its boxes stay with the frames declared before them (made up)."""
+    n = 400
+    boxes = [("v", f, p, 2, f, p, f + 9, p + 9, 50) for f in range(1, n + 1) for p in range(f % 4)]
+    columns = "video_id string, frame int, pos int, y_class int, x_min int, y_min int, x_max int, y_max int, confidence int"
+    index = spark.createDataFrame([("v", f, f % 4) for f in range(1, n + 1)], "video_id string, frame int, n_objects int")
+    TF.write_detection_logs(spark.createDataFrame(boxes, columns), index, f"{tmp_path}/log")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1000")
+    try:
+        lines = TF.numbered_lines(spark, f"{tmp_path}/log")
+        detections, frames = TF.read_detection_logs(spark, f"{tmp_path}/log")
+        assert spark.read.option("recursiveFileLookup", "true").text(f"{tmp_path}/log").rdd.getNumPartitions() > 4
+        assert sorted(r.line_no for r in lines.collect()) == list(range(1, n + len(boxes) + 1))
+        assert sorted(map(tuple, detections.collect())) == sorted(boxes)
+        assert sorted(map(tuple, frames.collect())) == [("v", f, f % 4) for f in range(1, n + 1)]
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_folder_is_found_without_a_search_in_the_path(spark, tmp_path):
     """A pattern tried from every character of a long file path costs more than the line itself."""
     spark.createDataFrame([("cam+1 %=a", "1, 2")], "video_id string, line string").write.partitionBy("video_id").text(f"{tmp_path}/log")
