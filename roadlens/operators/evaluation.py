@@ -376,11 +376,14 @@ def perplexity(token_probs: DataFrame, in_span: str | None = None) -> DataFrame:
     column is true count.  The overall row has a null ``doc_id``.
     """
     rows = token_probs if in_span is None else token_probs.filter(F.col(in_span))
-    per = rows.rollup("doc_id").agg(
+    # tokens are summed up by document first, so that only documents count twice
+    docs = rows.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_tokens"),
         F.sum(F.log2("p")).alias("_bits"),
         F.count_if(F.col("token").isin(*WORD_SEPARATORS)).alias("_seps"),
-        F.count_distinct("doc_id").alias("_docs"),
+    )
+    per = docs.rollup("doc_id").agg(
+        *[F.sum(c).alias(c) for c in ("n_tokens", "_bits", "_seps")], F.count("doc_id").alias("_docs")
     )
     n_words = F.col("_seps") + F.when(F.col("doc_id").isNull(), F.col("_docs")).otherwise(F.lit(1))
     return per.select(
