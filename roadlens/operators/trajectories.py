@@ -15,6 +15,8 @@ group.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ PATH_SCHEMA = (
 )
 
 
+def _repeats(column: pa.Array, before) -> np.ndarray:
+    """Which values equal the one before them; ``before`` stands before the first.  Nulls equal nothing."""
+    shifted = pa.concat_arrays([pa.array([before], column.type), column[:-1]])
+    return pc.fill_null(pc.equal(column, shifted), False).to_numpy(zero_copy_only=False)
+
+
 def _walk_paths(batches):
     """Fold over rows sorted by (video_id, car_id, frame, obj_id).
 
@@ -40,73 +48,47 @@ def _walk_paths(batches):
     is unknown (missing corners) is emitted but changes no state: it is not
     kept and does not move the velocity.
     """
-    key = None
-    last_frame = None
+    video = car = frame = None
     anchored = False
     kx = ky = sx = sy = vx = vy = pcx = pcy = n_kept = 0
-    for pdf in batches:
-        n = len(pdf)
-        if n == 0:
+    for batch in batches:
+        if batch.num_rows == 0:
             continue
-        vids = pdf["video_id"].tolist()
-        cars = pdf["car_id"].tolist()
-        frames = pdf["frame"].tolist()
-        cxs = pdf["cx"].tolist()
-        cys = pdf["cy"].tolist()
-        take = np.zeros(n, dtype=bool)
-        kept = np.zeros(n, dtype=bool)
-        kept_index = np.zeros(n, dtype=np.int32)
-        odx = np.zeros(n, dtype=np.int32)
-        ody = np.zeros(n, dtype=np.int32)
-        ovx = np.zeros(n, dtype=np.int32)
-        ovy = np.zeros(n, dtype=np.int32)
-        for i in range(n):
-            k = (vids[i], cars[i])
-            f = frames[i]
-            if k != key:
-                key = k
+        videos, cars, frames = batch["video_id"], batch["car_id"], batch["frame"]
+        same_vehicle = _repeats(videos, video) & _repeats(cars, car)
+        take = ~(same_vehicle & _repeats(frames, frame))
+        video, car, frame = (column[-1].as_py() for column in (videos, cars, frames))
+        points = batch.filter(pa.array(take))
+        known = pc.and_(pc.is_valid(points["cx"]), pc.is_valid(points["cy"]))
+        centres = (pc.fill_null(points[c], 0).to_numpy().tolist() for c in ("cx", "cy"))
+        kept = np.zeros(len(points), dtype=bool)
+        states = []
+        for i, (same, placed, cx, cy) in enumerate(
+            zip(same_vehicle[take].tolist(), known.to_numpy(zero_copy_only=False).tolist(), *centres)
+        ):
+            if not same:
                 anchored = False
                 kx = ky = sx = sy = vx = vy = pcx = pcy = n_kept = 0
-            elif f == last_frame:
-                continue
-            last_frame = f
-            take[i] = True
-            cx = cxs[i]
-            cy = cys[i]
-            if cx is not None and cy is not None and cx == cx and cy == cy:
-                cx = int(cx)
-                cy = int(cy)
-                if not anchored:
-                    anchored = True
-                    kx, ky, pcx, pcy, n_kept = cx, cy, cx, cy, 1
+            if placed and anchored:
+                vx = int(VELOCITY_KEEP * vx + VELOCITY_GAIN * (cx - pcx))
+                vy = int(VELOCITY_KEEP * vy + VELOCITY_GAIN * (cy - pcy))
+                pcx, pcy = cx, cy
+                ddx = cx - kx
+                ddy = cy - ky
+                if ddx * ddx + ddy * ddy > TRACE_MIN_D2:
+                    sx, sy = ddx, ddy
+                    kx, ky = cx, cy
+                    n_kept += 1
                     kept[i] = True
-                else:
-                    vx = int(VELOCITY_KEEP * vx + VELOCITY_GAIN * (cx - pcx))
-                    vy = int(VELOCITY_KEEP * vy + VELOCITY_GAIN * (cy - pcy))
-                    pcx, pcy = cx, cy
-                    ddx = cx - kx
-                    ddy = cy - ky
-                    if ddx * ddx + ddy * ddy > TRACE_MIN_D2:
-                        sx, sy = ddx, ddy
-                        kx, ky = cx, cy
-                        n_kept += 1
-                        kept[i] = True
-            kept_index[i] = n_kept
-            odx[i] = sx
-            ody[i] = sy
-            ovx[i] = vx
-            ovy[i] = vy
-        out = pdf.loc[take, ["video_id", "car_id", "frame", "obj_id", "x_min", "y_min", "x_max", "y_max", "cx", "cy"]]
-        for c in ("x_min", "y_min", "x_max", "y_max", "cx", "cy"):
-            out[c] = out[c].astype("Int32")
-        yield out.assign(
-            kept=kept[take],
-            kept_index=kept_index[take],
-            dx=odx[take],
-            dy=ody[take],
-            vx=ovx[take],
-            vy=ovy[take],
-        )
+            elif placed:
+                anchored = True
+                kx, ky, pcx, pcy, n_kept = cx, cy, cx, cy, 1
+                kept[i] = True
+            states.append((n_kept, sx, sy, vx, vy))
+        folded = np.array(states, dtype=np.int32).reshape(-1, 5)
+        names = [*points.schema.names, "kept", "kept_index", "dx", "dy", "vx", "vy"]
+        columns = [*points.columns, pa.array(kept), *(pa.array(np.ascontiguousarray(c)) for c in folded.T)]
+        yield pa.RecordBatch.from_arrays(columns, names)
 
 
 def vehicle_paths(track_log: DataFrame) -> DataFrame:
@@ -132,7 +114,7 @@ def vehicle_paths(track_log: DataFrame) -> DataFrame:
         )
     )
     ordered = rows.repartition(*VEHICLE).sortWithinPartitions("video_id", "car_id", "frame", "obj_id")
-    return ordered.mapInPandas(_walk_paths, PATH_SCHEMA)
+    return ordered.mapInArrow(_walk_paths, PATH_SCHEMA)
 
 
 def trace_points(paths: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Live results that later rows can correct: turns, alert levels and watch-list hits.
 
-Each job keeps what it needs of the rows seen so far in streaming state, one
-small entry per vehicle, block of frames or crop.  A micro-batch brings the
-entries that it changed, and their results are worked out anew and written to a
-folder named by the batch, so a batch replayed after a restart replaces its own
-output.  Readers take the newest result of every key; a result that no longer
-holds is written as withdrawn.
+Each job keeps what it needs of the rows seen so far: crop scores in streaming
+state, one small entry per block of frames or crop, and vehicles' boxes in a
+table.  A micro-batch brings what it changed, and the results of that are worked
+out anew and written to a folder named by the batch, so a batch replayed after a
+restart replaces its own output.  Readers take the newest result of every key; a
+result that no longer holds is written as withdrawn.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ def _start(changed: DataFrame, write, checkpoint: str) -> StreamingQuery:
 
 # --- turns ------------------------------------------------------------------------
 
+ROW_SCHEMA = "video_id string, car_id int, frame int, obj_id int, x_min int, y_min int, x_max int, y_max int"
+VEHICLE_SCHEMA = "video_id string, car_id int, last_frame int"
 TURN_SCHEMA = "video_id string, car_id int, direction string, last_frame int"
 CLOCK_SCHEMA = "video_id string, latest int"
 
@@ -53,37 +55,42 @@ def _snapshot(spark: SparkSession, path: str, batch_id: int, schema: str) -> Dat
 def start_turns(rows: DataFrame, videos: DataFrame, base: str) -> StreamingQuery:
     """Report the manoeuvre of each vehicle when its track has ended.
 
-    State holds the boxes of each vehicle and the latest frame of the other
-    rows.  Tracks still open and the latest frame of every video pass from
-    batch to batch as tables.  A vehicle that gets more rows after its report
-    is reported again, which replaces the first report.
+    Rows are kept in a table by batch, beside a list of the vehicles in each
+    batch.  When a vehicle gets more rows, only the batches that have some of it
+    are read again.  Tracks still open and the latest frame of every video pass
+    from batch to batch as tables.  A vehicle that gets more rows after its
+    report is reported again, which replaces the first report.
     """
-    box = F.struct("frame", "obj_id", "x_min", "y_min", "x_max", "y_max")
-    vehicles = (
-        rows.withColumn("car_id", F.when(F.col("car_id") > 0, F.col("car_id")))
-        .groupBy("video_id", "car_id")
-        .agg(
-            F.max("frame").alias("last_frame"),
-            F.collect_set(F.when(F.col("car_id").isNotNull(), box)).alias("boxes"),
-        )
-    )
     pause = videos.select("video_id", (F.col("fps") * TRACK_PAUSE).cast("int").alias("pause"))
+    key = ["video_id", "car_id"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{base}/changed/{batch_id}")
-        changed = spark.read.schema(batch.schema).parquet(f"{base}/changed/{batch_id}")
+        batch.write.mode("overwrite").parquet(f"{base}/rows/batch_id={batch_id}")
+        stored = spark.read.schema(f"{ROW_SCHEMA}, batch_id long").parquet(f"{base}/rows")
+        fresh_rows = stored.where(F.col("batch_id") == batch_id)
+        last = fresh_rows.groupBy(*key).agg(F.max("frame").alias("last_frame"))
+        last.write.mode("overwrite").parquet(f"{base}/vehicles/batch_id={batch_id}")
+        listed = spark.read.schema(f"{VEHICLE_SCHEMA}, batch_id long").parquet(f"{base}/vehicles")
+        listed = listed.where(F.col("batch_id") <= batch_id)
+        latest = listed.where(F.col("batch_id") == batch_id)
         clocks = (
             _snapshot(spark, f"{base}/clocks", batch_id, CLOCK_SCHEMA)
-            .unionByName(changed.select("video_id", F.col("last_frame").alias("latest")))
+            .unionByName(latest.select("video_id", F.col("last_frame").alias("latest")))
             .groupBy("video_id")
             .agg(F.max("latest").alias("latest"))
         )
         clocks.write.mode("overwrite").parquet(f"{base}/clocks/{batch_id}")
-        seen = changed.where("car_id is not null")
-        turns = classify_turns(vehicle_paths(seen.select("video_id", "car_id", F.inline("boxes"))))
-        key = ["video_id", "car_id"]
-        fresh = seen.select(*key, "last_frame").join(turns.select(*key, "direction"), key, "left")
+        changed = latest.where("car_id is not null").select(key)
+        again = listed.join(changed, key, "left_semi")
+        seen = again.groupBy(*key).agg(F.max("last_frame").alias("last_frame"))
+        # one number for each earlier batch that has rows of these vehicles
+        earlier = [row[0] for row in again.where(F.col("batch_id") < batch_id).select("batch_id").distinct().collect()]
+        boxes = fresh_rows
+        if earlier:
+            boxes = boxes.unionByName(stored.where(F.col("batch_id").isin(earlier)).join(changed, key, "left_semi"))
+        turns = classify_turns(vehicle_paths(boxes))
+        fresh = seen.join(turns.select(*key, "direction"), key, "left")
         still = _snapshot(spark, f"{base}/open", batch_id, TURN_SCHEMA).join(seen, key, "left_anti")
         # a vehicle without a turn stays listed, since it may have been reported with one
         judged = (
@@ -99,7 +106,9 @@ def start_turns(rows: DataFrame, videos: DataFrame, base: str) -> StreamingQuery
         judged.where("not ended").select(columns).write.mode("overwrite").parquet(f"{base}/open/{batch_id}")
         spark.range(1).write.mode("overwrite").parquet(f"{base}/finished/batch_id={batch_id}")
 
-    return _start(vehicles, write, f"{base}/checkpoint")
+    car = F.when(F.col("car_id") > 0, F.col("car_id")).alias("car_id")
+    needed = rows.select("video_id", car, "frame", "obj_id", "x_min", "y_min", "x_max", "y_max")
+    return _start(needed, write, f"{base}/checkpoint")
 
 
 def flush_turns(spark: SparkSession, videos: DataFrame, base: str) -> DataFrame:

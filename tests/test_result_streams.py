@@ -13,6 +13,7 @@ from roadlens.plans import model_queries as MQ
 from roadlens.plans import path_queries as PQ
 from roadlens.plans import stream_jobs as J
 from roadlens.sources.tables import load
+from roadlens.streaming import result_streams as RS
 
 
 def in_two_runs(spark, table, job):
@@ -53,6 +54,16 @@ def test_turns(spark, name):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want)) and want
 
 
+def test_turns_keep_no_boxes_in_state(spark, tmp_path):
+    root = data_root("sf0.001")
+    log = load(spark, root, "track_log")
+    log.write.parquet(f"{tmp_path}/log")
+    stream = spark.readStream.schema(log.schema).parquet(f"{tmp_path}/log")
+    query = RS.start_turns(stream, load(spark, root, "videos"), f"{tmp_path}/turns")
+    query.awaitTermination()
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
+
+
 def test_alerts(spark):
     root = data_root("odd")
     samples, scores = load(spark, root, "samples"), load(spark, root, "sample_scores")
