@@ -87,7 +87,9 @@ def _walk_paths(batches):
             states.append((n_kept, sx, sy, vx, vy))
         folded = np.array(states, dtype=np.int32).reshape(-1, 5)
         names = [*points.schema.names, "kept", "kept_index", "dx", "dy", "vx", "vy"]
-        columns = [*points.columns, pa.array(kept), *(pa.array(np.ascontiguousarray(c)) for c in folded.T)]
+        # logs may hold wider integers than paths do
+        given = [c.cast(pa.int32()) if pa.types.is_integer(c.type) else c for c in points.columns]
+        columns = [*given, pa.array(kept), *(pa.array(np.ascontiguousarray(c)) for c in folded.T)]
         yield pa.RecordBatch.from_arrays(columns, names)
 
 
