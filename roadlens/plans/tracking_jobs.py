@@ -14,7 +14,7 @@ from roadlens.operators.labelling import CellDetector, label_frames
 from roadlens.operators.tracklog import TRACK_COLUMNS
 from roadlens.operators.tracking import TrackerParams, track_vehicles_with_ends
 from roadlens.plans.path_queries import write_count_files, write_turn_files
-from roadlens.session import work_dir
+from roadlens.session import materialize, work_dir
 from roadlens.sources.footage import CORNERS, usable_frames
 from roadlens.sources.tables import load
 
@@ -61,10 +61,18 @@ def track_video(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return spark.read.parquet(f"{out}/track_log")
 
 
+# frames of a video that are written by one task; shorter videos are one file
+FRAMES_PER_FILE = 1 << 15
+
+
 def _by_video(df: DataFrame, path: str, *order: str) -> None:
-    """Write ``df`` with one folder for each video, replacing those of its videos only."""
+    """Write ``df`` with one folder for each video, replacing those of its videos only.
+
+    Long videos with a row for each frame are written by several tasks.
+    """
+    part = [F.floor(F.col("frame") / FRAMES_PER_FILE)] if "frame" in df.columns else []
     (
-        df.repartition("video_id")
+        df.repartition("video_id", *part)
         .sortWithinPartitions("video_id", *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -79,9 +87,10 @@ def _publish(log: DataFrame, ends: DataFrame, frame_index: DataFrame, out: str,
     Turns come from ``paths_of``, by default the log itself.
     """
     spark = log.sparkSession
+    # kept as a table, since the log would be derived again wherever its videos are asked for
+    videos = materialize(log.select("video_id").distinct(), "tracked-videos")
     _by_video(log, f"{out}/track_log", "frame", "obj_id")
     _by_video(ends, f"{out}/track_ends", "car_id")
-    videos = log.select("video_id").distinct()
     fresh = spark.read.parquet(f"{out}/track_log").join(videos, "video_id", "left_semi")
     write_turn_files(TR.classify_turns(TR.vehicle_paths(fresh if paths_of is None else paths_of)), f"{out}/turns", dynamic=True)
     counts = FC.cumulative_vehicle_count(fresh, frame_index).join(

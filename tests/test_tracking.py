@@ -1,6 +1,8 @@
+import pyarrow as pa
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from roadlens.operators import tracking
 from roadlens.operators import tracklog as T
 from roadlens.operators import trajectories as TR
 from roadlens.operators.tracking import TrackerParams, VideoTracker, track_vehicles_with_ends
@@ -142,6 +144,59 @@ def test_lost_track_recovers_a_faint_detection():
     assert tracker.step(12, [_seen((900, 300, 1000, 380), confidence=30)]) == []
 
 
+def test_cars_that_are_surely_matched_are_not_compared_with_each_other(monkeypatch):
+    """Each of 24 standing cars is found at its place, so only boxes and tracks are compared."""
+    tracker = _tracker()
+    cars = [_seen((100 + 120 * (k % 8), 150 + 120 * (k // 8), 200 + 120 * (k % 8), 230 + 120 * (k // 8))) for k in range(24)]
+    for frame in range(1, 11):
+        tracker.step(frame, cars)
+    compared = []
+    plain = tracking._iou
+    monkeypatch.setattr(tracking, "_iou", lambda a, b: compared.append(1) or plain(a, b))
+    assert [row[2] for row in tracker.step(11, cars)] == list(range(1, 25))
+    assert len(compared) <= len(cars) ** 2
+
+
+def test_frames_spread_over_batches_are_tracked_whole():
+    """Two cars in two videos; every size of the batches gives the same rows and ends."""
+    rows = [
+        {"video_id": video, "segment": 1, "frame": frame, "obj_id": car, "y_class": 2, "confidence": 90,
+         "x_min": 100 + 10 * frame, "y_min": 200 * car, "x_max": 200 + 10 * frame, "y_max": 200 * car + 80,
+         "moving": True, "_W": 1280, "_H": 720, "_fps": 30.0}
+        for video in "vw" for frame in range(1, 13) for car in (1, 2)
+    ]
+    ints = ("frame", "obj_id", "y_class", "confidence", *tracking.CORNERS)
+    table = pa.Table.from_pylist(rows)
+    for name in ints:
+        table = table.set_column(table.schema.get_field_index(name), name, table[name].cast(pa.int32()))
+    walk = tracking._walk(TrackerParams())
+    found = [
+        sorted((tuple(r.values()) for b in walk(iter(table.to_batches(size))) for r in b.to_pylist()), key=str)
+        for size in (1, 3, 7, 100)
+    ]
+    assert all(f == found[0] for f in found)
+    assert len(found[0]) == len(rows) + 4 and sum(r[-1] == "open" for r in found[0]) == 4
+
+
+def test_long_videos_are_written_by_several_tasks(spark, tmp_path):
+    """Frames far apart in one video stand in files of their own, a short video in one."""
+    long = J.FRAMES_PER_FILE
+    log = spark.createDataFrame(
+        [("long", frame) for frame in (1, 2, long + 1, long + 2, 9 * long)] + [("short", 1), ("short", 2)],
+        "video_id string, frame int",
+    )
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        J._by_video(log, str(tmp_path / "log"), "frame")
+    finally:
+        spark.conf.set(setting, before)
+    assert len(list((tmp_path / "log" / "video_id=long").glob("*.parquet"))) > 1
+    assert len(list((tmp_path / "log" / "video_id=short").glob("*.parquet"))) == 1
+    assert sorted(spark.read.parquet(str(tmp_path / "log")).select("video_id", "frame").collect()) == sorted(log.collect())
+
+
 def test_small_pictures_are_tracked_like_large_ones(spark):
     """One car drives through pictures of a fifth of the size, from frame 10 on; another video stands still."""
     rows = [("v", f, 1, 2, 90, 20 + 4 * f, 100, 51 + 4 * f, 125, True, True) for f in range(10, 40)]
